@@ -62,3 +62,8 @@ def is_leap(year: Column) -> Column:
 def hours_in_year(year: Column) -> Column:
     """8784 in leap years, else 8760."""
     return F.when(is_leap(year), 8784).otherwise(8760).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock datetime as a TIMESTAMP_NTZ literal, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
