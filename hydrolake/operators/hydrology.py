@@ -199,11 +199,12 @@ def rain_river_lag_correlation(settled: DataFrame, max_lag: int = 48) -> DataFra
                .withColumn("h", F.col("h") + F.col("lag_hours")))
     pairs = shifted.join(river, ["station_id", "h"])
     stats = (pairs.groupBy("river_sensor", "rain_sensor", "lag_hours", "station_id")
-             .agg(F.count("*").alias("pairs"), F.corr("x", "y").alias("r"),
+             .agg(F.count("*").alias("pairs"), F.covar_pop("x", "y").alias("cov"),
                   F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")))
     usable = (F.col("pairs") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))
     return stats.select("river_sensor", "rain_sensor", F.col("lag_hours").cast("int"),
-                        "station_id", "pairs", F.when(usable, F.col("r")).alias("correlation"))
+                        "station_id", "pairs", F.when(usable, r).alias("correlation"))
 
 
 def stage_storage_curve_fit(settled: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from functools import cache
 from importlib import resources
 
 #: Files that define shared common table expressions rather than queries.
-SHARED = ("parsed_landing", "settled_full", "stations_typed", "latest_catalog",
-          "sensor_rows", "daily_rain")
+SHARED = ("parsed_landing", "readings", "settled_full", "settled", "stations_typed",
+          "latest_catalog", "sensor_rows", "daily_rain")
 
 
 def _read(name: str) -> str:
@@ -54,9 +54,12 @@ def reference_sql(name: str) -> str:
     ctes = [_strip_with(_body(_read(d))) for d in deps]
     if not ctes:
         return body
+    head = "WITH "
+    if body.upper().startswith("WITH RECURSIVE"):
+        head, body = "WITH RECURSIVE ", "WITH " + body[len("WITH RECURSIVE"):].lstrip()
     if body[:4].upper() == "WITH":
-        return "WITH " + ",\n".join(ctes) + ",\n" + _strip_with(body)
-    return "WITH " + ",\n".join(ctes) + "\n" + body
+        return head + ",\n".join(ctes) + ",\n" + _strip_with(body)
+    return head + ",\n".join(ctes) + "\n" + body
 
 
 def available() -> list[str]:
