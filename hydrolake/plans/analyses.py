@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import (align, approx, backfill, catalog, hydrology, quality,
-                                 spatial)
+from hydrolake.operators import (align, approx, backfill, catalog, hydrology, models,
+                                 quality, spatial)
 from hydrolake.plans.inputs import Inputs
 
 
@@ -223,3 +223,24 @@ def metric_time_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def wide_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     src = Inputs(spark, base_dir)
     return align.wide_table_build(src.readings(), src.station_sheet)
+
+
+# --- Learned products -----------------------------------------------------------------
+
+def station_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return models.station_profile_clusters(src.settled(), src.station_sheet, k)
+
+
+def neighbor_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return models.neighbor_gap_fill(src.settled(), catalog.typed_stations(src.station_sheet))
+
+
+def reading_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return models.reading_anomaly_scores(src.settled(), catalog.typed_stations(src.station_sheet))
+
+
+def reservoir_volume_forecast(spark: SparkSession, base_dir: str, horizon: int = 30) -> DataFrame:
+    return models.reservoir_volume_forecast(Inputs(spark, base_dir).settled(), horizon)
