@@ -63,55 +63,67 @@ def parse_data_lines(lines: DataFrame) -> DataFrame:
     Adds the typed reading columns and ``reason`` (NULL for a loaded line).
     Used by both the batch load and the streaming load, so both apply the
     same rules.
+
+    The parse is staged so each line is split once and every rule runs once:
+    fields become columns first, and the typed result is emitted through a
+    one-row generator, which keeps a later ``reason`` filter from being pushed
+    back into (and re-evaluating) the parse.
     """
     layout = F.element_at(_metric_map(lambda m: m.layout), F.col("metric"))
     digits = F.element_at(_metric_map(lambda m: m.year_digits), F.col("metric"))
     expected = F.element_at(
         F.create_map(*[x for k, v in LAYOUT_FIELDS.items() for x in (F.lit(k), F.lit(v))]),
-        layout)
-    parts = F.split(F.col("text"), ";", -1)
-
-    def field(i: int) -> Column:
-        return F.get(parts, i)
-
-    named = layout.isin(NAMED_VALUE, NAMED_VALUE_ERROR)
-    value_text = null_token(F.when(named, field(5)).otherwise(field(4)))
-    volume_text = null_token(F.when(layout == LEVEL_VOLUME, field(5)))
-    error_text = null_token(F.when(layout == VALUE_ERROR, field(5))
-                            .when(layout == NAMED_VALUE_ERROR, field(6)))
+        F.col("_layout"))
+    split = lines.withColumns({"_parts": F.split(F.col("text"), ";", -1),
+                               "_layout": layout, "_digits": digits})
+    fields = split.withColumns({"_n": F.size("_parts"), "_expected": expected,
+                                **{f"_f{i}": F.get(F.col("_parts"), i) for i in range(7)}})
+    named = F.col("_layout").isin(NAMED_VALUE, NAMED_VALUE_ERROR)
+    texts = fields.withColumns({
+        "_value": null_token(F.when(named, F.col("_f5")).otherwise(F.col("_f4"))),
+        "_volume": null_token(F.when(F.col("_layout") == LEVEL_VOLUME, F.col("_f5"))),
+        "_error": null_token(F.when(F.col("_layout") == VALUE_ERROR, F.col("_f5"))
+                             .when(F.col("_layout") == NAMED_VALUE_ERROR, F.col("_f6"))),
+        "_sensor_name": null_token(F.when(named, F.col("_f4"))),
+    })
     numbers_ok = F.lit(True)
-    for t in (value_text, volume_text, error_text):
-        numbers_ok = numbers_ok & (t.isNull() | t.rlike(DECIMAL_COMMA_NUMBER))
-
-    station_text = field(0)
-    station_id = F.when(station_text.rlike(DIGITS), station_text.try_cast("bigint"))
-    hour = reading_time(field(3), digits)
-    reason = (F.when(F.size(parts) != expected, F.lit("fields"))
-              .when(station_id.isNull(), F.lit("station_id"))
-              .when(hour.isNull(), F.lit("hour"))
-              .when(~numbers_ok, F.lit("number")))
-    return (lines
-            .withColumns({
-                "reason": reason,
-                "station_id": station_id,
-                "name": null_token(field(1)),
-                "sensor_id": null_token(field(2)),
-                "hour": hour,
-                "sensor_name": null_token(F.when(named, field(4))),
-                "value": decimal_comma(value_text),
-                "volume_hm3": decimal_comma(volume_text),
-                "error_pct": decimal_comma(error_text),
-            })
-            .withColumn("year", F.year("hour")))
+    for c in ("_value", "_volume", "_error"):
+        numbers_ok = numbers_ok & (F.col(c).isNull() | F.col(c).rlike(DECIMAL_COMMA_NUMBER))
+    station_id = F.when(F.col("_f0").rlike(DIGITS), F.col("_f0").try_cast("bigint"))
+    checked = texts.withColumns({"_station_id": station_id,
+                                 "_hour": reading_time(F.col("_f3"), F.col("_digits")),
+                                 "_numbers_ok": numbers_ok})
+    reason = (F.when(F.col("_n") != F.col("_expected"), F.lit("fields"))
+              .when(F.col("_station_id").isNull(), F.lit("station_id"))
+              .when(F.col("_hour").isNull(), F.lit("hour"))
+              .when(~F.col("_numbers_ok"), F.lit("number")))
+    typed = F.struct(
+        reason.alias("reason"),
+        F.col("_station_id").alias("station_id"),
+        null_token(F.col("_f1")).alias("name"),
+        null_token(F.col("_f2")).alias("sensor_id"),
+        F.col("_hour").alias("hour"),
+        F.col("_sensor_name").alias("sensor_name"),
+        decimal_comma(F.col("_value")).alias("value"),
+        decimal_comma(F.col("_volume")).alias("volume_hm3"),
+        decimal_comma(F.col("_error")).alias("error_pct"),
+        F.year(F.col("_hour")).alias("year"))
+    return checked.select(*lines.columns, F.inline(F.array(typed)))
 
 
 def parse_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every data line of every loadable file, parsed.
 
     Columns: those of :data:`READINGS_COLUMNS` plus ``text``, ``reason`` and
-    the file's ``landed_at`` (which later orders late corrections).
+    the file's ``landed_at`` (which later orders late corrections). When the
+    scan yields fewer splits than the session has cores (a small input), the
+    lines are spread first so parsing uses every core; large inputs already
+    arrive in many splits and are not reshuffled.
     """
     data = lines.where(F.col("line_no") > 0)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
     joined = join_dimension(data, loadable_files(files), "file_name")
     return parse_data_lines(joined).select(*READINGS_COLUMNS, "text", "reason", "landed_at")
 
