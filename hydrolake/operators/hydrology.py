@@ -19,6 +19,8 @@ from hydrolake.operators.joins import join_dimension
 
 #: Durations of the rainfall intensity-duration analysis, in hours.
 RAIN_DURATIONS = (1, 3, 6, 12, 24, 48)
+#: Rain is summed in integer millionths of a millimetre, exact and fast.
+MICRO = 1_000_000
 #: Euler-Mascheroni constant, used by the Gumbel method of moments.
 EULER_GAMMA = 0.5772156649
 #: Magnus formula coefficients for the dew point over water.
@@ -59,31 +61,53 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
                          ) -> DataFrame:
     """Annual maximum rainfall over D consecutive hours per gauge.
 
-    A reading at hour h falls in the windows starting at whole hours
-    floor(h)-D+1 .. floor(h); every window holding a reading is therefore
-    reached by spreading each hourly total over its D starts and summing per
-    start. Sums are exact decimals, so equal windows tie exactly and the
-    earliest start wins.
+    A window starting at whole hour s sums the readings with
+    s <= hour < s + D. The earliest start reaching a year's maximum is always
+    one of three candidates: a window ending at a reading's hour, the hour
+    just after a reading (a negative reading leaving), or the year's first
+    hour. Each candidate's sum is a range-frame window aggregate over the
+    gauge's hourly totals, so one sort per gauge serves every duration.
+    Sums are exact integers of micro-millimetres, so equal windows tie
+    exactly and the earliest start wins.
     """
     rain = _metric(settled, "pluviometer")
     hourly = (rain.groupBy("sensor_id", epoch_hours(F.col("hour")).alias("h"))
-              .agg(F.sum(F.col("value").cast("decimal(20,6)")).alias("mm")))
-    spread = (hourly
-              .withColumn("duration_hours", F.explode(F.array(*[F.lit(d) for d in durations])))
-              .withColumn("k", F.explode(F.sequence(F.lit(0), F.col("duration_hours") - 1)))
-              .withColumn("s", F.col("h") - F.col("k")))
-    windows = (spread.groupBy("sensor_id", "duration_hours", "s")
-               .agg(F.sum("mm").alias("total"))
+              .agg(F.sum(F.round(F.col("value") * MICRO).cast("bigint")).alias("mm")))
+    years = rain.select("sensor_id", F.year("hour").alias("year")).distinct()
+    year_starts = years.select(
+        "sensor_id",
+        epoch_hours(F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
+                                         F.lit(0))).alias("h"),
+        F.lit(None).cast("bigint").alias("mm"))
+    points = hourly.unionByName(year_starts)
+    order = Window.partitionBy("sensor_id").orderBy("h")
+    sums, cands = {}, []
+    for d in durations:
+        frames = {"end": (order.rangeBetween(-(d - 1), 0), F.col("h") - (d - 1)),
+                  "next": (order.rangeBetween(1, d), F.col("h") + 1),
+                  "start": (order.rangeBetween(0, d - 1), F.col("h"))}
+        for kind, (frame, start) in frames.items():
+            sums[f"t_{kind}_{d}"] = F.sum("mm").over(frame)
+            sums[f"n_{kind}_{d}"] = F.count("mm").over(frame)
+            cands.append(F.struct(F.lit(d).alias("duration_hours"), start.alias("s"),
+                                  F.col(f"t_{kind}_{d}").alias("total"),
+                                  F.col(f"n_{kind}_{d}").alias("readings"),
+                                  F.lit(kind).alias("kind")))
+    windows = (points.withColumns(sums)
+               .select("sensor_id", F.col("mm").isNull().alias("probe"),
+                       F.explode(F.array(*cands)).alias("w"))
+               .select("sensor_id", "probe", "w.*")
+               .where((F.col("readings") > 0)
+                      & ((F.col("kind") == "start") == F.col("probe")))
                .withColumn("window_start", from_epoch_hours(F.col("s")))
                .withColumn("year", F.year("window_start")))
-    years = rain.select("sensor_id", F.year("hour").alias("year")).distinct()
-    windows = windows.join(years, ["sensor_id", "year"], "left_semi")
+    windows = join_dimension(windows, years, ["sensor_id", "year"], "left_semi")
     best = (windows.groupBy("sensor_id", "year", "duration_hours")
             .agg(F.max("total").alias("max_mm"),
                  F.min_by("window_start", F.struct(-F.col("total"), F.col("s")))
                  .alias("window_start")))
     return best.select("sensor_id", "year", F.col("duration_hours").cast("int"),
-                       F.col("max_mm").cast("double").alias("max_mm"), "window_start")
+                       (F.col("max_mm") / MICRO).alias("max_mm"), "window_start")
 
 
 def gumbel_annual_maxima(daily: DataFrame) -> DataFrame:
