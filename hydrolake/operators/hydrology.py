@@ -73,7 +73,8 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
     rain = _metric(settled, "pluviometer")
     hourly = (rain.groupBy("sensor_id", epoch_hours(F.col("hour")).alias("h"))
               .agg(F.sum(F.round(F.col("value") * MICRO).cast("bigint")).alias("mm")))
-    years = rain.select("sensor_id", F.year("hour").alias("year")).distinct()
+    # Derived from the hourly totals, so every branch shares one scan of the readings.
+    years = hourly.select("sensor_id", F.year(from_epoch_hours(F.col("h"))).alias("year")).distinct()
     year_starts = years.select(
         "sensor_id",
         epoch_hours(F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
