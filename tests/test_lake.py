@@ -85,3 +85,14 @@ def test_landing_clean_write_replaces_only_same_names(spark, scratch):
     assert open(os.path.join(target, "b.csv"), encoding="utf-8").read() == "H1;H2\n3;4\n5;6"
     back = {(r.file_name, r.line_no): r.text for r in landing.read_landing(spark, target).collect()}
     assert back[("b.csv", 2)] == "5;6" and ("a.csv", 1) not in back
+
+
+def test_streamed_landing_write_matches_gathered_bodies(spark, small_dir, scratch):
+    from hydrolake.sources.tables import read_raw
+    lines = read_raw(spark, small_dir, "landing_lines")
+    written = landing.landing_clean_write(lines, f"{scratch}/landing")
+    expected = landing.clean_bodies(lines).select(*written.columns)
+    assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
+    back = landing.read_landing(spark, f"{scratch}/landing").where("line_no > 0")
+    original = lines.where("line_no > 0").join(written.select("file_name"), "file_name", "left_semi")
+    assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
