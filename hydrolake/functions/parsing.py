@@ -57,15 +57,19 @@ def reading_time(text: Column, year_digits: Column) -> Column:
 
     ``year_digits`` (2 or 4) picks the accepted width; the other width, an
     impossible date (31/02) or time (24:00) gives NULL. Minutes are kept.
+    One pattern check fixes every field's position, so the parts are taken
+    by position.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, READING_TIME, i).try_cast("int")
-
-    year_text = F.regexp_extract(text, READING_TIME, 3)
-    year = F.when(F.length(year_text) == 2, part(3) + 2000).otherwise(part(3))
-    ok = text.rlike(READING_TIME) & (F.length(year_text) == year_digits)
-    return F.when(ok, F.try_make_timestamp_ntz(year, part(2), part(1), part(4), part(5),
-                                               F.lit(0)))
+    ok = text.rlike(READING_TIME) & (F.length(text) == year_digits + 12)
+
+    def part(pos, length) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    year = part(F.lit(7), year_digits)
+    year = F.when(year_digits == 2, year + 2000).otherwise(year)
+    return F.when(ok, F.try_make_timestamp_ntz(
+        year, part(F.lit(4), F.lit(2)), part(F.lit(1), F.lit(2)),
+        part(year_digits + 8, F.lit(2)), part(year_digits + 11, F.lit(2)), F.lit(0)))
 
 
 def sensor_route(sensor_id: Column) -> Column:
