@@ -96,3 +96,28 @@ def test_streamed_landing_write_matches_gathered_bodies(spark, small_dir, scratc
     back = landing.read_landing(spark, f"{scratch}/landing").where("line_no > 0")
     original = lines.where("line_no > 0").join(written.select("file_name"), "file_name", "left_semi")
     assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
+
+
+def test_ingest_straight_from_the_landing_folder(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from hydrolake.plans import jobs
+    from hydrolake.sources.lake import read_table
+    target = f"{scratch}/landing"
+    # Made-up responses: a temperature file with a notice and an unrouted file.
+    lines = spark.createDataFrame([
+        ("1_001M02_01-01-2020_31-12-2021.csv", 0, "Aviso: solo se sirven 31 días por petición.H"),
+        ("1_001M02_01-01-2020_31-12-2021.csv", 1, "1;PRESA;001M02;31/12/21 22:00;-1,5;0"),
+        ("1_001M02_01-01-2020_31-12-2021.csv", 2, "1;PRESA;001M02;31/12/21 23:00;x;0"),
+        ("1_001J01_01-01-2020_31-12-2021.csv", 0, "H"),
+        ("1_001J01_01-01-2020_31-12-2021.csv", 1, "1;PRESA;001J01;31/12/21 22:00;1;0"),
+    ], "file_name string, line_no int, text string")
+    landing.landing_clean_write(lines, target).collect()
+    listing = {r.file_name: r.size_bytes for r in landing.list_landing(spark, target).collect()}
+    assert listing["1_001J01_01-01-2020_31-12-2021.csv"] == len("H\n1;PRESA;001J01;31/12/21 22:00;1;0")
+    counts = jobs.ingest_landing(spark, target, f"{scratch}/lake", full=True)
+    assert (counts["loaded"], counts["rejected"]) == (1, 1)
+    readings = read_table(spark, f"{scratch}/lake", "readings")
+    assert readings.where(F.col("value") == -1.5).count() == 1
+    again = jobs.ingest_landing(spark, target, f"{scratch}/lake", full=False)
+    assert (again["loaded"], again["rejected"]) == (0, 0)
