@@ -96,9 +96,13 @@ def year_over_year_storage(readings: DataFrame, stations: DataFrame) -> DataFram
 def entity_period_rollup(readings: DataFrame, stations: DataFrame, step: str = "year") -> DataFrame:
     """Every station, province and the basin, for summed volume and averaged temperature.
 
-    One shuffle builds hourly partial sums per (measure, station, hour); every
-    entity level is derived from those partials, so the readings are scanned
-    and shuffled once however many levels are produced.
+    One scan and two aggregations. The first groups the readings by three
+    grouping sets at once: (station, period) for stations, and (province,
+    hour) and (hour) for provinces and the basin, which keeps the hourly
+    totals that summed measures need. The second turns those partial sums
+    into each entity's period value: a station's pooled mean, a province's or
+    the basin's pooled mean (averaged measures) or mean of hourly totals
+    (summed measures).
     """
     metric_to_measure = F.create_map(*[F.lit(x) for m in MEASURES for x in (m[1], m[0])])
     value = reduce(lambda acc, m: acc.when(F.col("metric") == m[1], F.col(m[2])),
@@ -106,35 +110,30 @@ def entity_period_rollup(readings: DataFrame, stations: DataFrame, step: str = "
     base = (readings.where(F.col("metric").isin(*[m[1] for m in MEASURES]))
             .select(F.element_at(metric_to_measure, F.col("metric")).alias("measure"),
                     "station_id", "hour", value.alias("v")))
-    hourly = (base.groupBy("measure", "station_id", "hour")
-              .agg(F.sum("v").alias("s"), F.count("v").alias("c")))
-    hourly = _with_period(hourly, step)
-    summed = [m[0] for m in MEASURES if m[3] == "summed"]
-
-    def pooled_mean() -> F.Column:
-        return (F.sum("s") / F.sum("c")).alias("value")
-
-    station = (hourly.groupBy("measure", "station_id", "period").agg(pooled_mean())
-               .select(F.lit("station").alias("entity_kind"),
-                       F.col("station_id").cast("string").alias("entity"),
-                       "measure", "period", "value"))
-
     dim = stations.where(F.col("province").isNotNull()).select("station_id", "province")
-    in_province = join_dimension(hourly, dim, "station_id")
-    grouped = {"province": in_province.withColumnRenamed("province", "entity"),
-               "basin": hourly.withColumn("entity", F.lit("basin"))}
-    levels = [station]
-    for kind, df in grouped.items():
-        averaged = (df.where(~F.col("measure").isin(*summed))
-                    .groupBy("entity", "measure", "period").agg(pooled_mean()))
-        totals = (df.where(F.col("measure").isin(*summed))
-                  .groupBy("entity", "measure", "period", "hour")
-                  .agg(F.when(F.sum("c") > 0, F.sum("s")).alias("total"))
-                  .groupBy("entity", "measure", "period")
-                  .agg(F.avg("total").alias("value")))
-        for part in (averaged, totals):
-            levels.append(part.select(F.lit(kind).alias("entity_kind"), "entity", "measure",
-                                      "period", "value"))
-    out = reduce(DataFrame.unionByName, levels)
+    base = _with_period(join_dimension(base, dim, "station_id", "left"), step)
+    partial = (base.groupingSets(
+        [["measure", "station_id", "period"],
+         ["measure", "province", "period", "hour"],
+         ["measure", "period", "hour"]],
+        "measure", "station_id", "province", "period", "hour")
+        .agg(F.sum("v").alias("s"), F.count("v").alias("c"),
+             F.grouping_id().alias("level")))
+    # grouping_id bits follow (measure, station_id, province, period, hour).
+    station_level, province_level = 0b00101, 0b01000
+    kind = (F.when(F.col("level") == station_level, F.lit("station"))
+            .when(F.col("level") == province_level, F.lit("province"))
+            .otherwise(F.lit("basin")))
+    entity = (F.when(F.col("level") == station_level, F.col("station_id").cast("string"))
+              .when(F.col("level") == province_level, F.col("province"))
+              .otherwise(F.lit("basin")))
+    partial = (partial.select(kind.alias("entity_kind"), entity.alias("entity"), "measure",
+                              "period", "s", "c")
+               .where(F.col("entity").isNotNull()))
+    summed = [m[0] for m in MEASURES if m[3] == "summed"]
+    hourly_mean = (F.col("entity_kind") != "station") & F.col("measure").isin(*summed)
+    value = (F.when(hourly_mean, F.avg(F.when(F.col("c") > 0, F.col("s"))))
+             .otherwise(F.sum("s") / F.sum("c")))
+    out = partial.groupBy("entity_kind", "entity", "measure", "period").agg(value.alias("value"))
     return out.select("entity_kind", "entity", "measure", "period",
                       F.year("period").alias("year"), "value")
