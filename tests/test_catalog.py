@@ -82,3 +82,14 @@ def test_key_violations(spark):
     got = sorted((r.table_name, r.key_text, r.occurrences)
                  for r in catalog.dimension_key_check(sheet, sensors).collect())
     assert got == [("sensors", "X", 2), ("stations", "1|A", 2), ("stations", "2|", 1)]
+
+
+def test_stored_history_job_appends_closed_rows(spark, tmp_path):
+    from hydrolake.plans.master import read_catalog_history, run_catalog_history
+    df = frame(spark)
+    lake = str(tmp_path / "lake")
+    for fetch in (F1, F2, F3):
+        run_catalog_history(spark, df.where(F.col("fetched_at") == F.lit(fetch)), lake)
+    stored = read_catalog_history(spark, lake)
+    full = catalog.sensor_catalog_history(df).select(*stored.columns)
+    assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
