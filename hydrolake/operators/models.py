@@ -21,6 +21,7 @@ from hydrolake.operators.hydrology import reservoir_daily_change, sensor_daily_r
 from hydrolake.operators.joins import join_dimension
 from hydrolake.operators.quality import sensor_data_gaps
 from hydrolake.operators.spatial import nearest_neighbors
+from hydrolake.session import ensure_checkpoint_dir
 
 MONTHS = list(range(1, 13))
 #: Metrics whose neighbouring stations track each other closely enough to borrow values.
@@ -53,12 +54,15 @@ def station_profile_clusters(settled: DataFrame, stations: DataFrame, k: int = 4
     Months a station does not measure are imputed with the network mean of
     that month, features are standardised, and k-means groups the stations.
     """
+    ensure_checkpoint_dir(settled.sparkSession)
     profiles = monthly_profiles(settled, stations)
     features = [c for c in profiles.columns if c != "station_id"]
     known = F.lit(0)
     for c in features:
         known = known + F.col(c).isNotNull().cast("int")
-    profiles = (profiles.withColumn("known_months", known).where(F.col("known_months") > 0))
+    # One row per station: materialise it so k-means iterations do not re-read the readings.
+    profiles = (profiles.withColumn("known_months", known).where(F.col("known_months") > 0)
+                .checkpoint())
     n = profiles.count()
     if n == 0:
         return profiles.select("station_id", F.lit(0).alias("cluster"),
