@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hydrolake.operators import align, ingest, rollups
 
@@ -97,3 +98,13 @@ def test_wide_grid_and_row_multiplication(golden):
               for r in align.metric_time_bounds(readings).collect()}
     assert bounds["snowmeter"][:2] == (None, None)
     assert bounds["reservoir"][2] == H(2022, 1, 1, 3)
+
+
+def test_exact_copies_each_give_a_wide_row(spark, golden):
+    readings, stations = golden
+    copy = readings.where("metric = 'temperature' and station_id = 2").withColumn("line_no",
+                                                                               F.lit(2))
+    wide = align.wide_table_build(readings.unionByName(copy), stations)
+    assert wide.count() == 26
+    rows = wide.where("station_id = 2 and hour = '2021-12-31 22:00:00'").collect()
+    assert [r.tmp_degc for r in rows] == [30.0, 30.0]
