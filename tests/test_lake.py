@@ -87,14 +87,30 @@ def test_landing_clean_write_replaces_only_same_names(spark, scratch):
     assert back[("b.csv", 2)] == "5;6" and ("a.csv", 1) not in back
 
 
-def test_streamed_landing_write_matches_gathered_bodies(spark, small_dir, scratch):
+def test_streamed_landing_write_matches_brute_force(spark, small_dir, scratch):
+    from collections import defaultdict
+
     from hydrolake.sources.tables import read_raw
     lines = read_raw(spark, small_dir, "landing_lines")
-    written = landing.landing_clean_write(lines, f"{scratch}/landing")
-    expected = landing.clean_bodies(lines).select(*written.columns)
-    assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
+    files = defaultdict(list)
+    for r in lines.collect():
+        files[r.file_name].append((r.line_no, r.text))
+    expected = {}
+    for name, rows in files.items():
+        texts = [t for _, t in sorted(rows)]
+        notice = sorted(rows)[0][0] == 0 and texts[0].startswith("Aviso:")
+        if notice:
+            texts[0] = texts[0][43:]
+        body = "\n".join(texts)
+        if body:
+            expected[name] = (len(texts), len(body.encode("utf-8")), notice)
+    written = {r.file_name: (r.lines, r.body_bytes, r.notice_removed)
+               for r in landing.landing_clean_write(lines, f"{scratch}/landing").collect()}
+    assert written == expected
     back = landing.read_landing(spark, f"{scratch}/landing").where("line_no > 0")
-    original = lines.where("line_no > 0").join(written.select("file_name"), "file_name", "left_semi")
+    original = lines.where("line_no > 0").join(
+        spark.createDataFrame([(n,) for n in expected], "file_name string"), "file_name",
+        "left_semi")
     assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
 
 
