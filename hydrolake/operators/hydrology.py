@@ -65,7 +65,8 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
     s <= hour < s + D. The earliest start reaching a year's maximum is always
     one of three candidates: a window ending at a reading's hour, the hour
     just after a reading (a negative reading leaving), or the year's first
-    hour. Each candidate's sum is a range-frame window aggregate over the
+    hour (reached as the hour after a value-less probe placed just before
+    it). Each candidate's sum is a range-frame window aggregate over the
     gauge's hourly totals, so one sort per gauge serves every duration.
     Sums are exact integers of micro-millimetres, so equal windows tie
     exactly and the earliest start wins.
@@ -75,18 +76,19 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
               .agg(F.sum(F.round(F.col("value") * MICRO).cast("bigint")).alias("mm")))
     # Derived from the hourly totals, so every branch shares one scan of the readings.
     years = hourly.select("sensor_id", F.year(from_epoch_hours(F.col("h"))).alias("year")).distinct()
-    year_starts = years.select(
+    # A value-less probe one hour before each year: its "next hours" frame is the
+    # window starting at the year's first hour.
+    probes = years.select(
         "sensor_id",
-        epoch_hours(F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
-                                         F.lit(0))).alias("h"),
+        (epoch_hours(F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
+                                          F.lit(0))) - 1).alias("h"),
         F.lit(None).cast("bigint").alias("mm"))
-    points = hourly.unionByName(year_starts)
+    points = hourly.unionByName(probes)
     order = Window.partitionBy("sensor_id").orderBy("h")
     sums, cands = {}, []
     for d in durations:
         frames = {"end": (order.rangeBetween(-(d - 1), 0), F.col("h") - (d - 1)),
-                  "next": (order.rangeBetween(1, d), F.col("h") + 1),
-                  "start": (order.rangeBetween(0, d - 1), F.col("h"))}
+                  "next": (order.rangeBetween(1, d), F.col("h") + 1)}
         for kind, (frame, start) in frames.items():
             sums[f"t_{kind}_{d}"] = F.sum("mm").over(frame)
             sums[f"n_{kind}_{d}"] = F.count("mm").over(frame)
@@ -99,7 +101,7 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
                        F.explode(F.array(*cands)).alias("w"))
                .select("sensor_id", "probe", "w.*")
                .where((F.col("readings") > 0)
-                      & ((F.col("kind") == "start") == F.col("probe")))
+                      & ((F.col("kind") == "next") | ~F.col("probe")))
                .withColumn("window_start", from_epoch_hours(F.col("s")))
                .withColumn("year", F.year("window_start")))
     windows = join_dimension(windows, years, ["sensor_id", "year"], "left_semi")

@@ -122,12 +122,20 @@ def parse_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     data = lines.where(F.col("line_no") > 0)
     cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
+    if _scan_splits(data) < cores:
         data = data.repartition(cores)
     joined = join_dimension(data, loadable_files(files), "file_name")
     return parse_data_lines(joined).select(*READINGS_COLUMNS, "text", "reason", "landed_at")
 
 
+def _scan_splits(df: DataFrame) -> int:
+    """Number of partitions the plan starts with (large when it cannot be told)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access
+        return 1 << 30
+
+
 def loaded(parsed: DataFrame) -> DataFrame:
     """The readings table: one row per loaded line, repeats kept."""
     return parsed.where(F.col("reason").isNull()).select(*READINGS_COLUMNS)
