@@ -14,11 +14,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from hydrolake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from hydrolake.session import build_session
+
     session = build_session(
         "hydrolake-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
