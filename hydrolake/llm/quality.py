@@ -61,7 +61,7 @@ def line_fails(line: str, words: list[bytes]) -> bool:
         return True
     if n >= 4:
         letters = sum(map(str.isalpha, line))
-        if 2 * letters < len(line) - n:  # mostly digits and punctuation
+        if 4 * letters < len(line) - n:  # mostly digits and punctuation
             return True
         if line.upper() == line and line.lower() != line:
             return True

@@ -59,12 +59,12 @@ def branch_rates(paths: DataFrame) -> DataFrame:
     segments, template and ``rate``, the smoothed share of bad pages.
     """
     overall = paths.agg(F.sum("bad").alias("bad"), F.sum("known").alias("known")).first()
-    # Hosts of which nothing is known are never rejected for what other hosts did.
-    prior = min(0.5, ((overall["bad"] or 0) + 0.5) / ((overall["known"] or 0) + 1))
+    prior = ((overall["bad"] or 0) + 0.5) / ((overall["known"] or 0) + 1)
     counts = [F.sum(c).alias(c) for c in ("pages", "known", "bad")]
 
     def smoothed(above: Column) -> Column:
-        return (F.col("bad") + SMOOTHING * above) / (F.col("known") + SMOOTHING)
+        # At most one half comes from above: only bad pages of its own condemn a branch.
+        return (F.col("bad") + SMOOTHING * F.least(above, F.lit(0.5))) / (F.col("known") + SMOOTHING)
 
     hosts = paths.groupBy("host").agg(*counts).select(
         "host", smoothed(F.lit(prior)).alias("rate"), (F.col("pages") >= SUPPORT).alias("open"))
