@@ -52,16 +52,18 @@ def hypergeometric(pool: Column, marked: Column, taken: Column, u: Column) -> Co
         lambda s, k: F.struct(next_weight(s["weight"], k).alias("weight"),
                               (s["total"] + s["weight"]).alias("total")),
         lambda s: s["total"])
-    start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"), low.alias("k"))
+    # The goal travels in the state: a lambda evaluates again whatever else it refers to.
+    start = F.struct(F.lit(1.0).alias("weight"), F.lit(0.0).alias("sum"), low.alias("k"),
+                     (u * total).alias("goal"))
     # Moves on while the probability of everything up to k is still below u.
     return F.aggregate(
         span, start,
         lambda s, k: F.struct(
             next_weight(s["weight"], k).alias("weight"),
             (s["sum"] + s["weight"]).alias("sum"),
-            F.when(s["sum"] + s["weight"] < u * total, F.least(k + 1, high))
-            .otherwise(s["k"]).alias("k")),
-        lambda s: s["k"])
+            F.when(s["sum"] + s["weight"] < s["goal"], k + 1).otherwise(s["k"]).alias("k"),
+            s["goal"].alias("goal")),
+        lambda s: F.least(s["k"], high))
 
 
 def _deal(groups: Column, capacity: Column, salt: int) -> Column:
