@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from hydrolake.registry import ROUTES
 
 #: A reading's number: optional minus, digits, optional decimal comma and digits.
-DECIMAL_COMMA_NUMBER = r"^-?[0-9]+(,[0-9]+)?$"
+#: Patterns end in ``\z``; ``$`` would let a carriage return through.
+DECIMAL_COMMA_NUMBER = r"^-?[0-9]+(,[0-9]+)?\z"
 #: A station id in a data line: digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 #: Day, month, year (2 or 4 digits), hour and minute of a reading time.
-READING_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}|[0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+READING_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}|[0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 #: Tokens that stand for "no value" in a landed file.
 NULL_TOKENS = ("n/d", "")
 

@@ -1,54 +1,42 @@
 """Approximate statistics that stay cheap over the whole history.
 
-Both use mergeable sketches (Spark's quantile summaries and HyperLogLog++),
-so partial results combine map-side and no large group is ever sorted or held
-in one task; only sensors with fewer than a hundred values are ranked exactly.
+Quantiles come from counts per distinct value, distinct sensors from a
+mergeable sketch (HyperLogLog++), so partial results combine map-side and no
+task sorts all readings of a sensor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.operators.joins import join_dimension
 
-#: Quantile sketch accuracy: rank error at most 1/accuracy of the count.
-QUANTILE_ACCURACY = 10_000
 #: Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
 
-#: Below this many values, the sketch's ceil(q n) rank can fall more than 1% of
-#: the values away from q, so such small sensors take exact nearest ranks.
-SMALL_SENSOR = 100
-
-
 def approx_reading_quantiles(settled: DataFrame, probabilities=(0.05, 0.5, 0.95)) -> DataFrame:
-    """Exact count and approximate 5th, 50th and 95th percentiles of every sensor.
+    """Count and 5th, 50th and 95th percentiles of every sensor, at the nearest rank.
 
-    Sensors with many values use the mergeable quantile sketch; sensors with
-    fewer than :data:`SMALL_SENSOR` values take the value at the nearest rank
-    round(q n) from a window bounded by that size, the closest a data value
-    can be to the quantile.
+    Readings are first counted per distinct value, which combines map-side and
+    leaves few rows, as sensors report with limited precision. A running sum of
+    the counts then gives each value's ranks, and a percentile is the first
+    value that reaches rank round(q n).
     """
-    s = settled.where(F.col("value").isNotNull()).select("metric", "sensor_id", "value")
     key = ["metric", "sensor_id"]
-    counts = s.groupBy(*key).agg(F.count("*").alias("n"))
-    tagged = join_dimension(s, counts, key)
+    counts = (settled.where(F.col("value").isNotNull())
+              .groupBy(*key, "value").agg(F.count("*").alias("copies")))
+    sensor = Window.partitionBy(*key)
+    ranked = counts.select(*key, "value", F.sum("copies").over(sensor.orderBy("value")).alias("upto"),
+                           F.sum("copies").over(sensor).alias("n"))
+
+    def nearest(p: float) -> Column:
+        rank = F.greatest(F.lit(1), F.round(F.col("n") * p).cast("bigint"))
+        return F.min(F.when(F.col("upto") >= rank, F.col("value")))
+
     names = ["p05", "p50", "p95"]
-    q = F.percentile_approx("value", list(probabilities), QUANTILE_ACCURACY)
-    large = (tagged.where(F.col("n") >= SMALL_SENSOR).groupBy(*key, "n").agg(q.alias("q"))
-             .select(*key, "n", *[F.col("q")[i].alias(c) for i, c in enumerate(names)]))
-    pos = F.row_number().over(Window.partitionBy(*key).orderBy("value"))
-    ranked = tagged.where(F.col("n") < SMALL_SENSOR).withColumn("pos", pos)
-
-    def nearest(p: float) -> F.Column:
-        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * p).cast("bigint")))
-        return F.max(F.when(F.col("pos") == rank, F.col("value")))
-
-    small = ranked.groupBy(*key, "n").agg(*[nearest(p).alias(c)
-                                            for p, c in zip(probabilities, names)])
-    return large.unionByName(small).select(*key, "n", *names)
+    return ranked.groupBy(*key, "n").agg(*[nearest(p).alias(c) for p, c in zip(probabilities, names)])
 
 
 def approx_reporting_sensors(readings: DataFrame, sheet: DataFrame) -> DataFrame:

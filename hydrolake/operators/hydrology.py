@@ -68,12 +68,12 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
     hour (reached as the hour after a value-less probe placed just before
     it). Each candidate's sum is a range-frame window aggregate over the
     gauge's hourly totals, so one sort per gauge serves every duration.
-    Sums are exact integers of micro-millimetres, so equal windows tie
-    exactly and the earliest start wins.
+    Sums are whole micro-millimetres, exact in a double below 2**53, so equal
+    windows tie exactly and the earliest start wins.
     """
     rain = _metric(settled, "pluviometer")
     hourly = (rain.groupBy("sensor_id", epoch_hours(F.col("hour")).alias("h"))
-              .agg(F.sum(F.round(F.col("value") * MICRO).cast("bigint")).alias("mm")))
+              .agg(F.sum(F.round(F.col("value") * MICRO)).alias("mm")))
     # Derived from the hourly totals, so every branch shares one scan of the readings.
     years = hourly.select("sensor_id", F.year(from_epoch_hours(F.col("h"))).alias("year")).distinct()
     # A value-less probe one hour before each year: its "next hours" frame is the
@@ -82,7 +82,7 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
         "sensor_id",
         (epoch_hours(F.make_timestamp_ntz(F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0),
                                           F.lit(0))) - 1).alias("h"),
-        F.lit(None).cast("bigint").alias("mm"))
+        F.lit(None).cast("double").alias("mm"))
     points = hourly.unionByName(probes)
     order = Window.partitionBy("sensor_id").orderBy("h")
     sums, cands = {}, []
@@ -104,7 +104,7 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
                       & ((F.col("kind") == "next") | ~F.col("probe")))
                .withColumn("window_start", from_epoch_hours(F.col("s")))
                .withColumn("year", F.year("window_start")))
-    windows = join_dimension(windows, years, ["sensor_id", "year"], "left_semi")
+    windows = windows.join(years, ["sensor_id", "year"], "left_semi")
     best = (windows.groupBy("sensor_id", "year", "duration_hours")
             .agg(F.max("total").alias("max_mm"),
                  F.min_by("window_start", F.struct(-F.col("total"), F.col("s")))
@@ -202,7 +202,7 @@ def river_high_water_episodes(settled: DataFrame, quantile_pct: int = 99) -> Dat
     target = (F.col("n") * quantile_pct + 99) / 100
     thresholds = (ranked.where(F.col("pos") == F.floor(target))
                   .select("sensor_id", F.col("value").alias("threshold")))
-    high = join_dimension(river.where(is_whole_hour(F.col("hour"))), thresholds, "sensor_id")
+    high = river.where(is_whole_hour(F.col("hour"))).join(thresholds, "sensor_id")
     high = high.where(F.col("value") > F.col("threshold"))
     run = epoch_hours(F.col("hour")) - F.row_number().over(
         Window.partitionBy("sensor_id").orderBy("hour"))
@@ -214,24 +214,39 @@ def river_high_water_episodes(settled: DataFrame, quantile_pct: int = 99) -> Dat
 
 
 def rain_river_lag_correlation(settled: DataFrame, max_lag: int = 48) -> DataFrame:
-    """Pearson correlation of rain at hour h with river level at h + L, per station."""
+    """Pearson correlation of rain at hour h with river level at h + L, per station.
+
+    Every pair of a river and a rain sensor that share a station has a row for each lag
+    from 0 to ``max_lag``; lags without common hours have 0 pairs. Hours are dealt into
+    blocks longer than the largest lag, so a river reading meets the rain of its own and the
+    previous block: two copies of each rain reading, whatever the number of lags.
+    """
     whole = settled.where(F.col("value").isNotNull() & is_whole_hour(F.col("hour")))
-    rain = (whole.where(F.col("metric") == "pluviometer")
-            .select("station_id", F.col("sensor_id").alias("rain_sensor"),
-                    epoch_hours(F.col("hour")).alias("h"), F.col("value").alias("x")))
-    river = (whole.where(F.col("metric") == "river")
-             .select("station_id", F.col("sensor_id").alias("river_sensor"),
-                     epoch_hours(F.col("hour")).alias("h"), F.col("value").alias("y")))
-    shifted = (rain.withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
-               .withColumn("h", F.col("h") + F.col("lag_hours")))
-    pairs = shifted.join(river, ["station_id", "h"])
-    stats = (pairs.groupBy("river_sensor", "rain_sensor", "lag_hours", "station_id")
-             .agg(F.count("*").alias("pairs"), F.covar_pop("x", "y").alias("cov"),
-                  F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")))
-    usable = (F.col("pairs") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    width = max_lag + 1
+
+    def side(metric: str, sensor: str, hour: str, value: str) -> DataFrame:
+        return whole.where(F.col("metric") == metric).select(
+            "station_id", F.col("sensor_id").alias(sensor), epoch_hours(F.col("hour")).alias(hour),
+            F.col("value").alias(value))
+
+    rain, river = side("pluviometer", "rain_sensor", "h", "x"), side("river", "river_sensor", "rh", "y")
+    block = F.floor(F.col("h") / width)
+    near = rain.withColumn("block", F.explode(F.array(block, block + 1)))
+    lag = F.col("rh") - F.col("h")
+    pairs = (near.join(river.withColumn("block", F.floor(F.col("rh") / width)), ["station_id", "block"])
+             .where(lag.between(0, max_lag)).withColumn("lag_hours", lag.cast("int")))
+    key = ["river_sensor", "rain_sensor", "lag_hours", "station_id"]
+    stats = pairs.groupBy(*key).agg(
+        F.count("*").alias("n"), F.covar_pop("x", "y").alias("cov"),
+        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    sensors = (river.select("station_id", "river_sensor").distinct()
+               .join(rain.select("station_id", "rain_sensor").distinct(), "station_id")
+               .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))))
+    usable = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))
-    return stats.select("river_sensor", "rain_sensor", F.col("lag_hours").cast("int"),
-                        "station_id", "pairs", F.when(usable, r).alias("correlation"))
+    return sensors.join(stats, key, "left").select(
+        "river_sensor", "rain_sensor", "lag_hours", "station_id",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("pairs"), F.when(usable, r).alias("correlation"))
 
 
 def stage_storage_curve_fit(settled: DataFrame) -> DataFrame:
@@ -249,7 +264,7 @@ def stage_storage_curve_fit(settled: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("n"), F.avg("level").alias("level_mean"),
                   F.countDistinct("level").alias("levels"))
              .where(F.col("levels") >= 3).drop("levels"))
-    centred = join_dimension(rows, means, "sensor_id").withColumn(
+    centred = rows.join(means, "sensor_id").withColumn(
         "u", F.col("level") - F.col("level_mean"))
     u, v = F.col("u"), F.col("v")
     sums = centred.groupBy("sensor_id", "n", "level_mean").agg(
@@ -269,7 +284,7 @@ def stage_storage_curve_fit(settled: DataFrame) -> DataFrame:
         (det3(t0, s1, s2, t1, s2, s3, t2, s3, s4) / det).alias("a"),
         (det3(s0, t0, s2, s1, t1, s3, s2, t2, s4) / det).alias("b"),
         (det3(s0, s1, t0, s1, s2, t1, s2, s3, t2) / det).alias("c"))
-    resid = join_dimension(rows, coef, "sensor_id").withColumn("u", F.col("level") - F.col("level_mean"))
+    resid = rows.join(coef, "sensor_id").withColumn("u", F.col("level") - F.col("level_mean"))
     err = F.col("v") - (F.col("a") + F.col("b") * F.col("u") + F.col("c") * F.col("u") * F.col("u"))
     return (resid.groupBy("sensor_id", "n", "level_mean", "a", "b", "c")
             .agg(F.sqrt(F.avg(err * err)).alias("rmse")))
@@ -355,9 +370,9 @@ def dew_point_hours(settled: DataFrame) -> DataFrame:
           .select("station_id", "hour", F.col("sensor_id").alias("humidity_sensor"),
                   F.col("value").alias("rh")))
     pairs = t.join(rh, ["station_id", "hour"])
-    g = F.log(F.col("rh") / 100) + MAGNUS_A * F.col("t") / (MAGNUS_B + F.col("t"))
+    g = F.log(F.col("rh") / 100) + F.try_divide(MAGNUS_A * F.col("t"), MAGNUS_B + F.col("t"))
     return pairs.select("station_id", "hour", "temperature_sensor", "humidity_sensor",
-                        (MAGNUS_B * g / (MAGNUS_A - g)).alias("dew_point"))
+                        F.try_divide(MAGNUS_B * g, MAGNUS_A - g).alias("dew_point"))
 
 
 def wind_rose(settled: DataFrame) -> DataFrame:

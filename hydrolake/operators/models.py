@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.timeparts import epoch_hours, from_epoch_hours, is_whole_hour
 from hydrolake.operators.hydrology import reservoir_daily_change, sensor_daily_rainfall
-from hydrolake.operators.joins import join_dimension
 from hydrolake.operators.quality import sensor_data_gaps
 from hydrolake.operators.spatial import nearest_neighbors
 from hydrolake.session import ensure_checkpoint_dir
@@ -43,8 +42,7 @@ def monthly_profiles(settled: DataFrame, stations: DataFrame) -> DataFrame:
             .groupBy("station_id").pivot("m", MONTHS).agg(F.avg("rain_mm")))
     rain = rain.select("station_id", *[F.col(str(m)).alias(f"r{m:02d}") for m in MONTHS])
     base = stations.select("station_id").distinct()
-    return (join_dimension(join_dimension(base, temp, "station_id", "left"), rain, "station_id",
-                           "left"))
+    return base.join(temp, "station_id", "left").join(rain, "station_id", "left")
 
 
 def station_profile_clusters(settled: DataFrame, stations: DataFrame, k: int = 4,

@@ -153,7 +153,7 @@ def sensor_data_gaps(settled: DataFrame, min_missing: int = 24) -> DataFrame:
 def station_metric_matrix(readings: DataFrame, sheet: DataFrame) -> DataFrame:
     """Reading counts of every sheet station for each of the eleven metrics."""
     counts = readings.groupBy("station_id").pivot("metric", list(METRIC_NAMES)).count()
-    out = join_dimension(sheet.select("station_id", "name"), counts, "station_id", "left")
+    out = sheet.select("station_id", "name").join(counts, "station_id", "left")
     filled = {m: F.coalesce(F.col(m), F.lit(0)).cast("bigint") for m in METRIC_NAMES}
     out = out.withColumns(filled)
     total = sum((F.col(m) for m in METRIC_NAMES[1:]), F.col(METRIC_NAMES[0]))

@@ -64,8 +64,14 @@ def point_table(spark: SparkSession, lake: str, name: str, location: str) -> Non
 
 def write_table(df: DataFrame, lake: str, name: str, mode: str = "overwrite",
                 location: str | None = None) -> str:
-    """Store ``df`` as table ``name`` with its partitioning; returns the location."""
-    target = location or f"{lake.rstrip('/')}/{name}"
+    """Store ``df`` as table ``name`` with its partitioning; returns the location.
+
+    Readers see the written rows also after a compaction has moved the table.
+    """
+    spark, home = df.sparkSession, f"{lake.rstrip('/')}/{name}"
+    current = table_location(spark, lake, name)
+    # Appended rows join the current copy; a whole new table goes to its home folder.
+    target = location or (current if mode == "append" else home)
     parts = LAKE_TABLES.get(name, ())
     writer = df.write.mode(mode)
     if mode == "overwrite":
@@ -73,6 +79,8 @@ def write_table(df: DataFrame, lake: str, name: str, mode: str = "overwrite",
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(target)
+    if target == home and current != home:
+        point_table(spark, lake, name, home)
     return target
 
 

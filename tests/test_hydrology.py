@@ -111,3 +111,25 @@ def test_wind_rose_sectors(spark):
     for r in hydrology.wind_rose(settled(spark, rows)).collect():
         got[(r.sector, r.speed_class)] += r.pairs
     assert dict(got) == {(0, 0): 1, (0, 1): 1, (1, 2): 1, (15, 3): 1}
+
+
+def test_lag_correlation_has_every_lag_and_odd_values_do_not_stop_queries(spark):
+    # Made-up hours: rain at 0 to 3, a river that follows two hours later, and one absurd rain value.
+    import datetime
+
+    from hydrolake.operators import hydrology
+
+    start = datetime.datetime(2020, 1, 1)
+    rows = [("pluviometer", "P", 1, start + datetime.timedelta(hours=h), v)
+            for h, v in enumerate([1.0, 5.0, 2.0, 99999999999999.0])]
+    rows += [("river", "R", 1, start + datetime.timedelta(hours=h + 2), v) for h, v in enumerate([2.0, 10.0, 4.0])]
+    rows += [("temperature", "T", 1, start, -243.12), ("relative_humidity", "H", 1, start, 50.0)]
+    settled = spark.createDataFrame(
+        rows, "metric string, sensor_id string, station_id long, hour timestamp_ntz, value double")
+    found = {r.lag_hours: (r.pairs, r.correlation) for r in
+             hydrology.rain_river_lag_correlation(settled).collect()}
+    assert sorted(found) == list(range(49))
+    assert found[2][0] == 3 and abs(found[2][1] - 1) < 1e-9
+    assert found[5] == (0, None) and found[4] == (1, None) and found[1][0] == 3
+    assert hydrology.rain_duration_maxima(settled).count() > 0
+    assert [r.dew_point for r in hydrology.dew_point_hours(settled).collect()] == [None]

@@ -137,3 +137,21 @@ def test_ingest_straight_from_the_landing_folder(spark, scratch):
     assert readings.where(F.col("value") == -1.5).count() == 1
     again = jobs.ingest_landing(spark, target, f"{scratch}/lake", full=False)
     assert (again["loaded"], again["rejected"]) == (0, 0)
+    # Loads after a compaction: readers see a newly landed file, then a full reload.
+    from hydrolake.sources.lake import compact
+    compact(spark, f"{scratch}/lake", "readings", 1000)
+    more = spark.createDataFrame([
+        ("2_002M02_01-01-2020_31-12-2021.csv", 0, "H"),
+        ("2_002M02_01-01-2020_31-12-2021.csv", 1, "2;DIQUE;002M02;31/12/21 22:00;7,5;0"),
+        ("2_002M02_01-01-2020_31-12-2021.csv", 2, "2;DIQUE;002M02;31/12/21 23:00;8;0\r"),
+        ("2_002M02_01-01-2020_31-12-2021.csv", 3, "2;DIQUE;002M02;31/12/21 21:00;8\r;0"),
+    ], "file_name string, line_no int, text string")
+    landing.landing_clean_write(more.where("line_no < 2"), target).collect()
+    added = jobs.ingest_landing(spark, target, f"{scratch}/lake", full=False)
+    assert (added["loaded"], added["rejected"]) == (1, 0)
+    assert read_table(spark, f"{scratch}/lake", "readings").count() == 2
+    jobs.ingest_landing(spark, target, f"{scratch}/lake", full=True)
+    assert read_table(spark, f"{scratch}/lake", "readings").count() == 2
+    from hydrolake.operators.ingest import parse_data_lines
+    parsed = parse_data_lines(more.where("line_no > 1").withColumn("metric", F.lit("temperature")))
+    assert {r.reason for r in parsed.collect()} == {"number"}
