@@ -14,6 +14,6 @@ Each module holds one operator over a table of documents, pages or vectors:
 * ``near_dups``   near-duplicate groups from bottom-k sketches
 
 ``queries`` applies them to the stored tables. Steps that several jobs read
-are written once below ``spark.checkpoint.dir`` (see :mod:`.staging`), so a
+are written once below ``spark.checkpoint.dir`` (see :mod:`hydrolake.sources.staging`), so a
 lost executor costs a re-read, not a recomputation of the whole lineage.
 """

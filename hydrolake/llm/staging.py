@@ -1,24 +1,12 @@
-"""Tables written once and read by several steps of one operator."""
+"""Reading of the stored tables that the corpus operators work on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.session import scratch_path
 from hydrolake.sources.tables import table_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder below the checkpoint folder, and read back.
-
-    Files are zstd-compressed Parquet. They stay until the checkpoint folder
-    is cleared, because the returned DataFrame reads them lazily.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

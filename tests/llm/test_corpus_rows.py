@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from hydrolake.llm import graphs, near_dups, passages, shards, urls, vectors
+from hydrolake.llm import near_dups, passages, shards, urls, vectors
+from hydrolake.operators import graphs
 
 
 def test_shards_are_exact_and_gapless(spark):
