@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.timeparts import period_start
 from hydrolake.operators.joins import join_dimension
+from hydrolake.registry import METRIC_NAMES
 
 #: Measures of the general rollup: (measure, metric, readings column, kind).
 MEASURES = (
@@ -93,6 +94,39 @@ def year_over_year_storage(readings: DataFrame, stations: DataFrame) -> DataFram
                       (F.col("volume_hm3") - F.col("previous_year_hm3")).alias("change_hm3"))
 
 
+def chosen_entity_rollup(readings: DataFrame, stations: DataFrame, entity_kind: str, entity: str | int | None,
+                         measure: str, kind: str | None = None, step: str = "month") -> DataFrame:
+    """One station's, province's or the basin's value of any measure per period.
+
+    ``measure`` is ``volume`` (reservoir volume) or a metric. ``kind`` says
+    whether a province's or the basin's readings of one time add up (``sum``)
+    or all readings are averaged alike (``mean``); only measures of
+    :data:`MEASURES` have a default. Mean wind directions are mean angles.
+    """
+    if entity_kind not in ("station", "province", "basin"):
+        raise ValueError(f"entity_kind must be station, province or basin, not {entity_kind!r}")
+    known = {m: (metric, column, {"summed": "sum", "averaged": "mean"}[how]) for m, metric, column, how in MEASURES}
+    metric, column, default = known.get(measure, (measure, "value", None))
+    kind = kind or default
+    if metric not in METRIC_NAMES:
+        raise ValueError(f"unknown measure {measure!r}")
+    if kind not in ("sum", "mean"):
+        raise ValueError(f"kind of {measure!r} must be sum or mean")
+    r = readings.where(F.col("metric") == metric).select("station_id", "hour", F.col(column).alias("value"))
+    if entity_kind == "station":
+        r = r.where(F.col("station_id").cast("string") == str(entity))
+    elif entity_kind == "province":
+        r = join_dimension(r, province_stations(stations, entity), "station_id", "left_semi")
+    value = F.avg("value")
+    if entity_kind != "station" and kind == "sum":
+        r = r.groupBy("hour").agg(F.sum("value").alias("value"))
+    elif metric == "wind_direction":
+        angle = F.degrees(F.atan2(F.sum(F.sin(F.radians("value"))), F.sum(F.cos(F.radians("value")))))
+        # An angle just below 0 rounds up to 360, which is 0 again.
+        value = F.pmod(F.pmod(angle, F.lit(360.0)), F.lit(360.0))
+    return _period_output(_with_period(r, step).groupBy("period").agg(value.alias("value")), "value")
+
+
 def entity_period_rollup(readings: DataFrame, stations: DataFrame, step: str = "year") -> DataFrame:
     """Every station, province and the basin, for summed volume and averaged temperature.
 

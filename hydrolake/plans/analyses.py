@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrolake.operators import (align, approx, backfill, catalog, hydrology, models,
-                                 quality, spatial)
+from hydrolake.operators import (align, approx, backfill, catalog, climate, hydrology,
+                                 models, quality, spatial)
 from hydrolake.plans.inputs import Inputs
 
 
@@ -172,6 +172,25 @@ def latest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     return hydrology.latest_reading_per_sensor(Inputs(spark, base_dir).settled())
 
 
+# --- Climate --------------------------------------------------------------------------
+
+def daily_evapotranspiration(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return climate.daily_evapotranspiration(src.settled(), src.station_sheet)
+
+
+def rain_storm_events(spark: SparkSession, base_dir: str, dry_hours: int = 6) -> DataFrame:
+    return climate.rain_storm_events(Inputs(spark, base_dir).settled(), dry_hours)
+
+
+def seasonal_trend_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    return climate.seasonal_trend_test(Inputs(spark, base_dir).settled())
+
+
+def standardized_precipitation_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return climate.standardized_precipitation_index(province_daily_rainfall(spark, base_dir))
+
+
 # --- Space ----------------------------------------------------------------------------
 
 def station_nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:

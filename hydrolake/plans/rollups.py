@@ -37,6 +37,13 @@ def entity_period_rollup(spark: SparkSession, base_dir: str, step: str = "year")
     return rollups.entity_period_rollup(src.readings(), src.station_sheet, step)
 
 
+def chosen_entity_rollup(spark: SparkSession, base_dir: str, entity_kind: str = "province",
+                         entity: str | int | None = DEFAULT_PROVINCE, measure: str = "temperature",
+                         kind: str | None = None, step: str = "month") -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return rollups.chosen_entity_rollup(src.readings(), src.station_sheet, entity_kind, entity, measure, kind, step)
+
+
 def year_over_year_storage(spark: SparkSession, base_dir: str) -> DataFrame:
     src = Inputs(spark, base_dir)
     return rollups.year_over_year_storage(src.readings(), src.station_sheet)
