@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,10 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decimal_digest(column: pd.Series) -> pd.Series:
-        names = list(map(str, range(1 + max((int(ids.max()) for ids in column if len(ids)), default=0))))
-        return pd.Series([hashlib.sha256(",".join(map(names.__getitem__, ids.tolist())).encode()).hexdigest()
-                          for ids in column], dtype=object)
+        largest = max((int(ids.max()) for ids in column if len(ids)), default=0)
+        names = np.array(list(map(str, range(largest + 1))), dtype=object)
+        return pd.Series([hashlib.sha256(",".join(names[ids]).encode()).hexdigest() if len(ids)
+                          else hashlib.sha256().hexdigest() for ids in column], dtype=object)
 
     docs = read_table(spark, base_dir, "documents")
     encoded = docs.select("doc_id", bpe.encode_column(F.col("text"), vocabulary).alias("ids"))
