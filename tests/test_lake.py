@@ -155,3 +155,31 @@ def test_ingest_straight_from_the_landing_folder(spark, scratch):
     from hydrolake.operators.ingest import parse_data_lines
     parsed = parse_data_lines(more.where("line_no > 1").withColumn("metric", F.lit("temperature")))
     assert {r.reason for r in parsed.collect()} == {"number"}
+
+
+def test_a_load_that_broke_off_is_repeated_without_doubling(spark, scratch, monkeypatch):
+    from hydrolake.plans import jobs
+    # Made-up temperature files, each with a reading and a bad line.
+    names = [f"{i}_00{i}M02_01-01-2020_31-12-2021.csv" for i in (1, 2)]
+    lines = spark.createDataFrame(
+        [(n, k, f"{n[0]};PRESA;00{n[0]}M02;31/12/21 2{k}:00;{v};0") for n in names for k, v in ((1, "7,5"), (2, "x"))],
+        "file_name string, line_no int, text string")
+    files = spark.createDataFrame([(n, 90, dt.datetime(2024, 2, 3)) for n in names],
+                                  "file_name string, size_bytes bigint, landed_at timestamp_ntz")
+    target = f"{scratch}/lake"
+    jobs.ingest_frames(spark, lines, files.where(files.file_name == names[0]), target)
+
+    def break_off(*args, **kwargs):
+        raise OSError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "upsert_settled", break_off)
+        with pytest.raises(OSError):
+            jobs.ingest_frames(spark, lines, files, target, full=False)
+    assert lake.read_table(spark, target, "readings").count() == 2
+    for loaded in (1, 0):
+        assert jobs.ingest_frames(spark, lines, files, target, full=False)["loaded"] == loaded
+        for table in ("readings", "rejects"):
+            stored = lake.read_table(spark, target, table)
+            assert sorted(r.file_name for r in stored.collect()) == names
+        assert spark.read.parquet(f"{target}/settled").count() == 2
