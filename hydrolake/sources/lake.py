@@ -26,6 +26,14 @@ LAKE_TABLES: dict[str, tuple[str, ...]] = {
     "wide": ("year",),
 }
 
+#: What loads keep besides: settled readings and the lists of files started and
+#: loaded. Backups hold them too, or a restored lake would load every file again.
+STATE_TABLES: dict[str, tuple[str, ...]] = {
+    "settled": ("metric", "year"),
+    "started_files": (),
+    "loaded_files": (),
+}
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,6 +52,12 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def stored_tables(spark: SparkSession, lake: str) -> tuple[str, ...]:
+    """The lake's tables and the loads' state, as far as it is stored yet."""
+    root = lake.rstrip("/")
+    return (*LAKE_TABLES, *(t for t in STATE_TABLES if path_exists(spark, f"{root}/{t}")))
+
+
 def _pointer(lake: str, name: str) -> str:
     return f"{lake.rstrip('/')}/{name}.current"
 
@@ -72,7 +86,7 @@ def write_table(df: DataFrame, lake: str, name: str, mode: str = "overwrite",
     current = table_location(spark, lake, name)
     # Appended rows join the current copy; a whole new table goes to its home folder.
     target = location or (current if mode == "append" else home)
-    parts = LAKE_TABLES.get(name, ())
+    parts = (LAKE_TABLES | STATE_TABLES).get(name, ())
     writer = df.write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")

@@ -183,3 +183,10 @@ def test_a_load_that_broke_off_is_repeated_without_doubling(spark, scratch, monk
             stored = lake.read_table(spark, target, table)
             assert sorted(r.file_name for r in stored.collect()) == names
         assert spark.read.parquet(f"{target}/settled").count() == 2
+    # A lake restored from a dump knows which files it holds.
+    state = ("readings", "rejects", *lake.STATE_TABLES)
+    assert set(state) <= set(lake.stored_tables(spark, target))
+    lake.dump(spark, target, f"{scratch}/dump", state)
+    lake.restore(spark, f"{scratch}/dump", f"{scratch}/restored", state)
+    assert jobs.ingest_frames(spark, lines, files, f"{scratch}/restored", full=False)["loaded"] == 0
+    assert lake.read_table(spark, f"{scratch}/restored", "readings").count() == 2
