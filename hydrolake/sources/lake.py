@@ -15,6 +15,7 @@ import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Stored tables and their partition columns.
@@ -34,6 +35,12 @@ STATE_TABLES: dict[str, tuple[str, ...]] = {
     "loaded_files": (),
 }
 
+#: What the wide table's grid was built for.
+WIDE_META = "wide_meta"
+
+#: Tables that only some lakes have; backups hold those that are there.
+EXTRA_TABLES = ("published_stations", WIDE_META, "catalog_history/closed", "catalog_history/current")
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,7 +62,7 @@ def delete_path(spark: SparkSession, path: str) -> None:
 def stored_tables(spark: SparkSession, lake: str) -> tuple[str, ...]:
     """The lake's tables and the loads' state, as far as it is stored yet."""
     root = lake.rstrip("/")
-    return (*LAKE_TABLES, *(t for t in STATE_TABLES if path_exists(spark, f"{root}/{t}")))
+    return (*LAKE_TABLES, *(t for t in (*STATE_TABLES, *EXTRA_TABLES) if path_exists(spark, f"{root}/{t}")))
 
 
 def _pointer(lake: str, name: str) -> str:
@@ -165,8 +172,8 @@ def same_table(a: DataFrame, b: DataFrame) -> bool:
     if sorted(a.schema.fields, key=lambda f: f.name) != sorted(b.schema.fields,
                                                                key=lambda f: f.name):
         return False
-    b = b.select(*a.columns)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    signed = a.withColumn("_copies", F.lit(1)).unionByName(b.withColumn("_copies", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").isEmpty()
 
 
 def count_files(df: DataFrame) -> int:
