@@ -67,17 +67,17 @@ class ByteBpe:
 
         self.special = set(special or ())
         self.leaf_chars = max(1, leaf_chars)
+        # Encoding to arrays needs some special token; this one is never allowed in a text.
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                           special_tokens=special or {})
+                                           special_tokens=special or {"\0\0": max(ranks.values()) + 1})
         # An array of objects: it looks up many ids at once.
         self._tokens = np.full(max([*ranks.values(), *(special or {}).values()]) + 1, b"", dtype=object)
+        self.n_ids = len(self._tokens)
         for token, rank in [*ranks.items(), *((t.encode(), i) for t, i in (special or {}).items())]:
             self._tokens[rank] = token
         self._bytes_in = np.array([len(t) for t in self._tokens])
 
     def _leaf(self, text: str) -> np.ndarray:
-        if not self.special:
-            return np.array(self._encoding.encode_ordinary(text), dtype=np.uint32)
         return self._encoding.encode_to_numpy(
             text, allowed_special=self.special, disallowed_special=()).astype(np.uint32, copy=False)
 
@@ -124,7 +124,7 @@ class ByteBpe:
         """The bytes that ``ids`` stand for."""
         ids = np.asarray(ids)
         if len(ids) <= self.leaf_chars:
-            return b"".join(self._tokens[ids]) if len(ids) else b""
+            return b"".join(self._tokens[ids].tolist()) if len(ids) else b""
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 

@@ -58,18 +58,19 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the tokens again and return digests of both."""
     vocabulary = vocabulary_path("byte_bpe_multi_50k.tiktoken")
 
-    @F.pandas_udf("string")
-    def decimal_digest(column: pd.Series) -> pd.Series:
-        largest = max((int(ids.max()) for ids in column if len(ids)), default=0)
-        names = np.array(list(map(str, range(largest + 1))), dtype=object)
-        return pd.Series([hashlib.sha256(",".join(names[ids]).encode()).hexdigest() if len(ids)
-                          else hashlib.sha256().hexdigest() for ids in column], dtype=object)
+    # One function for all columns, so that each text is encoded once and only its digests leave the worker.
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        codec, found = bpe.load(vocabulary), []
+        decimals = np.array([str(i) for i in range(codec.n_ids)], dtype=object)
+        for text in texts:
+            ids = codec.encode(text or "")
+            found.append((len(ids), hashlib.sha256(",".join(decimals[ids].tolist()).encode()).hexdigest(),
+                          hashlib.sha256(codec.decode(ids)).hexdigest()))
+        return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     docs = read_table(spark, base_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode_column(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), decimal_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode_column(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
