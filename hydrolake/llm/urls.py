@@ -2,9 +2,9 @@
 
 Known verdicts come from host and path rules and from tell-tale words in the
 host. They spread to other pages through the shape of their paths: segments
-that vary from page to page become wildcards, sibling branches whose verdicts
-do not differ measurably are merged, and a template is rejected when most of
-its known pages are bad, smoothed by the rate of the branch above it.
+that vary from page to page become wildcards, sibling branches without known
+pages are merged, and a template is rejected when most of its own known pages
+are bad, smoothed by the rate of the branch above it.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ BAD_HOST_WORDS = ("casino", "betting", "bets", "poker", "pills", "viagra", "porn
 VARIABLE = r"^(\d+|[0-9a-f]{8,}|[^.]*\d[^.]*|([^-_.]+[-_]){3,}[^.]*)(\.\w+)?$"
 
 SMOOTHING = 4.0  # weight of the branch above, in pages
-SUPPORT = 20     # pages that a branch needs to stand on its own
-SIGNIFICANT = 6.63  # chi-square with one degree of freedom at 1 %
-WILDCARD = "*"
+SUPPORT = 20     # pages from which a branch is split even if its verdicts agree
+WILDCARD = "*"   # any variable segment
+UNKNOWN = "?"    # any fixed segment without known pages; no path holds a question mark
 
 
 def host_of(url: Column) -> Column:
@@ -61,39 +61,37 @@ def branch_rates(paths: DataFrame) -> DataFrame:
     overall = paths.agg(F.sum("bad").alias("bad"), F.sum("known").alias("known")).first()
     prior = ((overall["bad"] or 0) + 0.5) / ((overall["known"] or 0) + 1)
     counts = [F.sum(c).alias(c) for c in ("pages", "known", "bad")]
+    longest = F.max(F.size("segments")).alias("longest")
 
     def smoothed(above: Column) -> Column:
         # At most one half comes from above: only bad pages of its own condemn a branch.
         return (F.col("bad") + SMOOTHING * F.least(above, F.lit(0.5))) / (F.col("known") + SMOOTHING)
 
-    hosts = paths.groupBy("host").agg(*counts).select(
-        "host", smoothed(F.lit(prior)).alias("rate"), (F.col("pages") >= SUPPORT).alias("open"))
+    def splits(depth: int) -> Column:
+        # However few its pages are, a branch that is bad in part must not judge the rest by that part.
+        mixed = (F.col("bad") > 0) & (F.col("bad") < F.col("pages"))
+        return (F.col("longest") > depth) & (mixed | (F.col("pages") >= SUPPORT))
+
+    hosts = paths.groupBy("host").agg(*counts, longest).select(
+        "host", smoothed(F.lit(prior)).alias("rate"), splits(0).alias("open"))
     grown = staged(paths.join(hosts, "host").withColumn("template", F.lit("")), "url-tree")
     depth, done = 0, []
     while True:
-        done.append(grown.where(~F.col("open") | (F.size("segments") <= depth)))
-        grown = grown.where(F.col("open") & (F.size("segments") > depth)).withColumn(
-            "segment", F.col("segments")[depth])
+        done.append(grown.where(~F.col("open")))
+        # Paths that end here are a branch of their own, with an empty segment.
+        grown = grown.where("open").withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
         if grown.isEmpty():
             break
-        node, child = ["host", "template"], ["host", "template", "segment"]
-        children = grown.groupBy(*child).agg(*counts)
-        siblings = children.groupBy(*node).agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
-        # A branch stays apart if its rate of bad pages differs from its siblings'.
-        rest_known, rest_bad = F.col("all_known") - F.col("known"), F.col("all_bad") - F.col("bad")
-        rate = F.col("all_bad") / F.greatest("all_known", F.lit(1))
-        error = rate * (1 - rate) * (1 / F.greatest("known", F.lit(1)) + 1 / F.greatest(rest_known, F.lit(1)))
-        gap = F.col("bad") / F.greatest("known", F.lit(1)) - rest_bad / F.greatest(rest_known, F.lit(1))
-        apart = ((F.col("pages") >= SUPPORT) & (F.col("known") > 0) & (rest_known > 0)
-                 & (gap * gap > SIGNIFICANT * error))
-        choice = children.join(siblings, node).select(
-            *child, F.when(apart, F.col("segment")).otherwise(WILDCARD).alias("step"))
+        child = ["host", "template", "segment"]
+        apart = (F.col("known") > 0) | F.col("segment").isin("", WILDCARD)
+        choice = grown.groupBy(*child).agg(*counts).select(
+            *child, F.when(apart, F.col("segment")).otherwise(UNKNOWN).alias("step"))
         moved = grown.join(choice, child).withColumn("next", F.concat_ws("/", "template", "step"))
-        branches = moved.groupBy("host", "next").agg(*counts, F.first("rate").alias("above")).select(
-            "host", "next", smoothed(F.col("above")).alias("rate"), (F.col("pages") >= SUPPORT).alias("open"))
+        depth += 1
+        branches = moved.groupBy("host", "next").agg(*counts, longest, F.first("rate").alias("above")).select(
+            "host", "next", smoothed(F.col("above")).alias("rate"), splits(depth).alias("open"))
         grown = staged(moved.drop("rate", "open", "template", "segment", "step").join(branches, ["host", "next"])
                        .withColumnRenamed("next", "template"), "url-tree")
-        depth += 1
     tree = done[0]
     for part in done[1:]:
         tree = tree.unionByName(part, allowMissingColumns=True)

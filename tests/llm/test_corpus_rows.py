@@ -64,6 +64,22 @@ def test_url_rules_and_templates(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_only_bad_pages_of_its_own_branch_condemn_a_template(spark):
+    # Made-up sites: German pages are blocked, French ones allowed, and no rule covers the others.
+    paths = [f"{lang}/{i}" for lang, n in (("en", 27), ("de", 7), ("fr", 6), ("es", 1)) for i in range(n)]
+    urls_of = [f"http://large.com/{p}" for p in [*paths, "", "about"]]
+    urls_of += [f"http://small.com/{p}" for p in ("de/1", "de/2", "de/3", "de/4", "de/5", "en/1", "77", "")]
+    pages = spark.createDataFrame(list(enumerate(urls_of)), "page_id long, url string")
+    for r in urls.judge_urls(pages).collect():
+        assert r.verdict == ("block" if r.path.startswith("/de/") else "allow"), r
+    # Within one template, known pages still decide over the others.
+    rules = (("com/de/1", "block"), ("com/fr/", "allow"))
+    pages = spark.createDataFrame([(i, f"http://a.com/{lang}/{i}") for lang in ("de", "fr", "en")
+                                   for i in (*range(10, 20), 20, 21)], "page_id long, url string")
+    assert {(r.path[:4], r.verdict) for r in urls.judge_urls(pages, rules).collect()} == {
+        ("/de/", "block"), ("/fr/", "allow"), ("/en/", "allow")}
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(4)
     names = rng.sample(range(10_000), 700)
