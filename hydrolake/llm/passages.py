@@ -1,18 +1,16 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into units at line breaks, sentence ends and before capitalised
-words. A unit and those that follow it, up to a least number of words, make a
-paragraph; its normalised digest is grouped over all documents. The earliest
-paragraph of each digest stays, and every later one is removed, with its place in the
-original text on record.
+Every paragraph is a fixed number of words. Paragraphs start where lines, sentences and capitalised
+words start, end where lines and sentences end, and in long stretches without a sentence end start at
+words that a hash of the text picks, so that copies are cut alike wherever they stand. The digests are
+grouped over all documents. The earliest paragraph of each digest stays, and every later one is removed,
+with its place in the original text on record.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,45 +20,61 @@ from pyspark.sql import functions as F
 
 from hydrolake.sources.staging import staged
 
-#: Where a unit starts: after a line break or sentence end, or at a capital letter after a space.
-UNIT_START = re.compile(r"(?<=\n)(?=[^\n])|(?<=[.!?] )|(?<= )(?=[A-ZÀ-Þ])")
-
-#: Words that a repeated paragraph has at least.
+#: Words of a paragraph.
 LEAST_WORDS = 30
 
+#: Among so many words in a row, a paragraph starts at one at least.
+STRIDE = 20
+
+CAPITALS = frozenset(map(chr, [*range(65, 91), *range(0xC0, 0xDF)]))
+SENTENCE_ENDS = frozenset(".!?")
+
+#: Odd factors of the two halves of a digest, and their inverses modulo 2**64.
+FACTORS = [(np.uint64(f), np.uint64(pow(f, -1, 2**64))) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+
 
-def units(text: str) -> list[int]:
-    """Character offsets at which the units of ``text`` start, and its end."""
-    starts = [m.start() for m in UNIT_START.finditer(text)]
-    return [0, *(s for s in starts if 0 < s < len(text)), len(text)]
+def window_hashes(hashes: np.ndarray, width: int, factor: np.uint64, inverse: np.uint64) -> np.ndarray:
+    """A hash of every ``width`` neighbours in ``hashes``, which depends on their order but not on their place."""
+    powers = np.full(len(hashes), factor).cumprod()
+    sums = np.concatenate([np.zeros(1, np.uint64), (hashes * powers).cumsum()])
+    return (sums[width:] - sums[:-width]) * np.full(len(sums) - width, inverse).cumprod()
 
 
-def paragraphs(text: str, least_words: int) -> tuple[list[int], list[int], list[bytes]]:
-    """All paragraphs of ``text``: first units, units after the last, and digests.
+def paragraphs(text: str, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraphs of ``text``: numbers of their first words, and digests as two columns.
 
-    Case and the width of white space don't count in digests. The end of a text that has fewer words
-    than ``least_words`` is part of earlier paragraphs only.
+    Case and the width of white space don't count in digests. Any ``n_words`` + ``STRIDE`` words that two
+    texts share hold a whole paragraph of both.
     """
-    bounds = units(text)
-    words = [text[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
-    before = np.array(list(accumulate(map(len, words), initial=0)))
-    ends = np.searchsorted(before, before[:-1] + least_words)
-    flat = [w for unit in words for w in unit]
-    first, after, digests = [], [], []
-    for i, end in enumerate(ends.tolist()):
-        if end < len(before) and words[i]:
-            first.append(i)
-            after.append(end)
-            digests.append(hashlib.blake2b(" ".join(flat[before[i]:before[end]]).encode("utf-8", "surrogatepass"),
-                                           digest_size=16).digest())
-    return first, after, digests
-
-
-def remove_units(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the units in ``spans``, and the removed character ranges, merged."""
-    bounds, merged = units(text), []
-    for first, after in sorted(spans):
-        start, end = bounds[first], bounds[after]
+    lines = [line.split() for line in text.split("\n")]
+    words = [w for line in lines for w in line]
+    last = len(words) - n_words
+    if last < 0:
+        return np.empty(0, np.int64), np.empty((0, 2), np.int64)
+    sentence = np.array([False, *[w[-1] in SENTENCE_ENDS for w in words]])
+    edge = sentence.copy()
+    edge[np.cumsum([0, *map(len, lines)])] = True
+    capital = np.array([w[0] in CAPITALS for w in words[:last + 1]])
+    chosen = edge[:last + 1] | capital | edge[n_words:]
+    hashes = pd.util.hash_array(np.array(text.lower().split(), dtype=object), categorize=False)
+    digests = np.stack([window_hashes(hashes, n_words, *f) for f in FACTORS], axis=1)
+    if last + 1 >= STRIDE:
+        ends = np.concatenate([[0], sentence[:last + 1].cumsum()])
+        bare = np.flatnonzero(ends[STRIDE:] == ends[:-STRIDE])
+        windows = np.lib.stride_tricks.sliding_window_view(digests[:, 0], STRIDE)
+        for i in range(0, len(bare), 4096):
+            at = bare[i:i + 4096]
+            chosen[at + windows[at].argmin(axis=1)] = True
+    first = np.flatnonzero(chosen)
+    return first, digests[first].view(np.int64)
+
+
+def remove_words(text: str, firsts: list[int], n_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without the ``n_words`` words from each of ``firsts`` on, and the removed character ranges, merged."""
+    bounds, merged = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)], []
+    bounds[0] = 0
+    for first in sorted(firsts):
+        start, end = bounds[first], bounds[first + n_words]
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -77,8 +91,9 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     paragraphs of at least ``least_words`` words, and ``removed`` (added or
     replaced) lists the character ranges, from 0, that the original text lost.
     Null and empty texts stay as they are, and so do rows whose text is all
-    new. A text that an earlier document holds in full becomes empty, but for
-    an end shorter than ``least_words`` that no paragraph covers. The id column
+    new. A text of ``least_words`` or more that an earlier document holds in
+    full becomes empty. Where a repeated passage starts or ends within a
+    sentence, up to ``STRIDE`` of its words can stay at that end. The id column
     must be unique.
     """
     columns = [c for c in docs.columns if c != "removed"]
@@ -90,33 +105,28 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                owner, first, after, digests = [], [], [], []
-                for i, text in enumerate(part.column(1)):
-                    found = paragraphs(text.as_py() or "", least_words)
-                    owner += [i] * len(found[0])
-                    first += found[0]
-                    after += found[1]
-                    digests += found[2]
-                halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+                found = [paragraphs(text.as_py() or "", least_words) for text in part.column(1)]
+                owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(first) for first, _ in found])
+                digests = np.concatenate([d for _, d in found])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(owner, pa.int32())), pa.array(first, pa.int32()),
-                     pa.array(after, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                    names=["id", "first", "after", "d1", "d2"])
+                    [part.column(0).take(pa.array(owner)),
+                     pa.array(np.concatenate([first for first, _ in found]).astype(np.int32)),
+                     pa.array(digests[:, 0]), pa.array(digests[:, 1])], names=["id", "first", "d1", "d2"])
 
-    found = source.mapInArrow(split, f"id {id_type}, first int, after int, d1 long, d2 long")
+    found = source.mapInArrow(split, f"id {id_type}, first int, d1 long, d2 long")
     digest = ["d1", "d2"]
     # Stored before the join, so that adaptive execution can split a digest that very many documents share.
     originals = staged(found.groupBy(*digest).agg(
         F.min(F.struct("id", "first")).alias("original"), F.count("*").alias("n")).where("n > 1")
         .select(*digest, "original"), "repeated-passages")
     repeats = staged(found.join(originals, digest).where(F.struct("id", "first") != F.col("original"))
-                     .select("id", "first", "after"), "passage-copies")
-    spans = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "after")).alias("_spans"))
+                     .select("id", "first"), "passage-copies")
+    spans = repeats.groupBy("id").agg(F.collect_list("first").alias("_spans"))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = [(t, []) if t is None or s is None or not len(s)
-                else remove_units(t, [(x["first"], x["after"]) for x in s]) for t, s in zip(texts, spans)]
+                else remove_words(t, s.tolist(), least_words) for t, s in zip(texts, spans)]
         return pd.DataFrame({"text": pd.Series([r[0] for r in rows], dtype=object),
                              "removed": [[{"start": a, "end": b} for a, b in r[1]] for r in rows]})
 

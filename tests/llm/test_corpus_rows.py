@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hydrolake.llm import near_dups, passages, shards, urls, vectors
@@ -164,6 +165,24 @@ def test_repeated_passages_go_but_for_the_first(spark):
         assert left + text[at:] == (r.text or "")
 
 
+@pytest.mark.parametrize("n_words", [50, 60, 400])
+def test_passages_without_sentence_ends_go_from_the_midst_of_other_text(spark, n_words):
+    rng = random.Random(n_words)
+
+    def prose(n):
+        return " ".join("%s%d" % (rng.choice("abc"), rng.randrange(9999)) for _ in range(n))
+
+    passage, texts = prose(n_words), []
+    for i in range(20):
+        texts.append(f"{prose(40 + i)} {passage} {prose(70 - i)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in passages.drop_repeated_passages(docs).collect():
+        before, after = texts[r.doc_id].split(f" {passage} ")
+        assert r.text.startswith(before) and r.text.endswith(after)
+        left = len(r.text.split()) - len(before.split()) - len(after.split())
+        assert left == n_words if r.doc_id == 0 else left <= 2 * passages.STRIDE and left <= n_words - 30
+
+
 def test_neighbors_reach_recall_and_report_true_cosines(spark):
     rng = np.random.default_rng(9)
     table = rng.normal(size=(3000, 24)).astype("float32")
