@@ -20,11 +20,10 @@ from hydrolake.functions.timeparts import epoch_hours, from_epoch_hours, is_whol
 from hydrolake.operators.hydrology import reservoir_daily_change, sensor_daily_rainfall
 from hydrolake.operators.quality import sensor_data_gaps
 from hydrolake.operators.spatial import nearest_neighbors
+from hydrolake.registry import METRICS
 from hydrolake.session import ensure_checkpoint_dir
 
 MONTHS = list(range(1, 13))
-#: Metrics whose neighbouring stations track each other closely enough to borrow values.
-FILLABLE_METRICS = ("temperature", "atmospheric_pressure", "relative_humidity")
 #: Metrics scored for anomalies (direction is circular, so a linear score misleads).
 SCORED_METRICS = ("temperature", "atmospheric_pressure", "relative_humidity", "wind_speed",
                   "solar_radiation", "river", "reservoir", "evaporation_tank", "pluviometer",
@@ -84,16 +83,17 @@ def station_profile_clusters(settled: DataFrame, stations: DataFrame, k: int = 4
 
 def neighbor_gap_fill(settled: DataFrame, stations: DataFrame, min_missing: int = 24,
                       neighbors: int = 3, min_overlap: int = 48) -> DataFrame:
-    """Fill long outages from the best-correlated sensor at a neighbouring station.
+    """Fill long outages of all sensors from correlated sensors at neighbouring stations.
 
     For every sensor and each same-metric sensor at its nearest stations, a
     line y = a + b x is fitted on the hours both report (closed form from
-    grouped sums); the donor with the highest r^2 (at least ``min_overlap``
-    shared hours) fills every missing hour of the sensor's long outages
-    where the donor has a value.
+    grouped sums). Wind directions differ by a constant turn instead, and
+    their r^2 is the share of y's circular variance that the turned x
+    explains. Every missing hour of a long outage is filled by the donor with
+    the highest r^2 (at least ``min_overlap`` shared hours) among those with a
+    value in that hour. Filled values stay within the limits of their metric.
     """
-    hourly = (settled.where(F.col("metric").isin(*FILLABLE_METRICS) & F.col("value").isNotNull()
-                            & is_whole_hour(F.col("hour")))
+    hourly = (settled.where(F.col("value").isNotNull() & is_whole_hour(F.col("hour")))
               .select("metric", "sensor_id", "station_id",
                       epoch_hours(F.col("hour")).alias("h"), "value"))
     near = nearest_neighbors(stations, neighbors).select(
@@ -107,26 +107,38 @@ def neighbor_gap_fill(settled: DataFrame, stations: DataFrame, min_missing: int
     overlap = (hourly.select("metric", "sensor_id", "h", F.col("value").alias("y"))
                .join(pairs.select("metric", "sensor_id", "donor_sensor"), ["metric", "sensor_id"])
                .join(x, ["metric", "donor_sensor", "h"]))
+    circular = F.col("metric") == "wind_direction"
+    turn, y = F.radians(F.col("y") - F.col("x")), F.radians("y")
     fit = (overlap.groupBy("metric", "sensor_id", "donor_sensor")
            .agg(F.count("*").alias("n"), F.covar_pop("x", "y").alias("cxy"),
                 F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-                F.avg("x").alias("mx"), F.avg("y").alias("my"))
+                F.avg("x").alias("mx"), F.avg("y").alias("my"),
+                F.avg(F.sin(turn)).alias("st"), F.avg(F.cos(turn)).alias("ct"),
+                F.hypot(F.avg(F.sin(y)), F.avg(F.cos(y))).alias("ry"))
            .where((F.col("n") >= min_overlap) & (F.col("vx") > 0) & (F.col("vy") > 0))
-           .withColumn("b", F.col("cxy") / F.col("vx"))
-           .withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
-           .withColumn("r2", F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))))
-    best = fit.withColumn("rk", F.row_number().over(
-        Window.partitionBy("metric", "sensor_id").orderBy(F.col("r2").desc(), "donor_sensor"))
-    ).where(F.col("rk") == 1).drop("rk")
-    gaps = sensor_data_gaps(settled.where(F.col("metric").isin(*FILLABLE_METRICS)), min_missing)
+           .withColumn("b", F.when(circular, 1.0).otherwise(F.col("cxy") / F.col("vx")))
+           .withColumn("a", F.when(circular, F.degrees(F.atan2("st", "ct")))
+                       .otherwise(F.col("my") - F.col("b") * F.col("mx")))
+           .withColumn("r2", F.when(circular & (F.col("ry") < 1),
+                                    1 - (1 - F.hypot("st", "ct")) / (1 - F.col("ry")))
+                       .when(~circular, F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))))
+           .where("r2 > 0"))
+    gaps = sensor_data_gaps(settled, min_missing)
     missing = gaps.select("metric", "sensor_id", F.explode(F.sequence(
         epoch_hours(F.col("gap_start")), epoch_hours(F.col("gap_end")))).alias("h"))
-    filled = (missing.join(best.select("metric", "sensor_id", "donor_sensor", "a", "b", "r2"),
-                           ["metric", "sensor_id"])
-              .join(x, ["metric", "donor_sensor", "h"]))
-    return filled.select("metric", "sensor_id", from_epoch_hours(F.col("h")).alias("hour"),
-                         (F.col("a") + F.col("b") * F.col("x")).alias("value"),
-                         "donor_sensor", "r2")
+    best = (missing.join(fit.select("metric", "sensor_id", "donor_sensor", "a", "b", "r2"),
+                         ["metric", "sensor_id"])
+            .join(x, ["metric", "donor_sensor", "h"])
+            .groupBy("metric", "sensor_id", "h")
+            .agg(F.min(F.struct((-F.col("r2")).alias("rank"), "donor_sensor",
+                                (F.col("a") + F.col("b") * F.col("x")).alias("value"))).alias("best")))
+    value = F.when(circular, F.pmod("best.value", F.lit(360.0)))
+    for m in METRICS:
+        low, high = m.value_limits
+        value = value.when(F.col("metric") == m.name,
+                           F.least(F.greatest("best.value", F.lit(low)), F.lit(high)))
+    return best.select("metric", "sensor_id", from_epoch_hours(F.col("h")).alias("hour"),
+                       value.alias("value"), "best.donor_sensor", (-F.col("best.rank")).alias("r2"))
 
 
 def reading_anomaly_scores(settled: DataFrame, stations: DataFrame, neighbors: int = 3) -> DataFrame:

@@ -49,6 +49,38 @@ def test_gap_is_filled_from_the_correlated_neighbour(spark):
         assert r.r2 == pytest.approx(1.0)
 
 
+def test_second_donor_fills_hours_that_the_best_one_lacks(spark):
+    rows = []
+    for k in range(200):
+        hour = BASE + dt.timedelta(hours=k)
+        x = 50 * temperature(k)
+        if not 90 <= k < 100:
+            rows.append(("solar_radiation", "002M07", hour, 2, x, None))
+        rows.append(("solar_radiation", "003M07", hour, 3, x + k % 5, None))
+        if not 80 <= k < 110:
+            rows.append(("solar_radiation", "001M07", hour, 1, x, None))
+    out = models.neighbor_gap_fill(settled(spark, rows), stations(spark)).collect()
+    assert {r.hour: r.donor_sensor for r in out if r.sensor_id == "001M07"} == {
+        BASE + dt.timedelta(hours=k): "003M07" if 90 <= k < 100 else "002M07" for k in range(80, 110)}
+
+
+def test_wind_direction_is_filled_across_north(spark):
+    rows = []
+    for k in range(200):
+        hour = BASE + dt.timedelta(hours=k)
+        x = (340 + 7 * (k % 9)) % 360
+        rows.append(("wind_direction", "002M06", hour, 2, float(x), None))
+        if not 80 <= k < 110:
+            rows.append(("wind_direction", "001M06", hour, 1, float((x + 15) % 360), None))
+    out = models.neighbor_gap_fill(settled(spark, rows), stations(spark)).collect()
+    assert len(out) == 30
+    for r in out:
+        k = (r.hour - BASE) // dt.timedelta(hours=1)
+        off = (r.value - (355 + 7 * (k % 9)) + 180) % 360 - 180
+        assert 0 <= r.value <= 360 and off == pytest.approx(0, abs=1e-6)
+        assert r.r2 == pytest.approx(1.0)
+
+
 def test_spike_scores_highest(spark):
     rows = []
     for day in range(60):
