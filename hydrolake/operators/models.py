@@ -24,10 +24,6 @@ from hydrolake.registry import METRICS
 from hydrolake.session import ensure_checkpoint_dir
 
 MONTHS = list(range(1, 13))
-#: Metrics scored for anomalies (direction is circular, so a linear score misleads).
-SCORED_METRICS = ("temperature", "atmospheric_pressure", "relative_humidity", "wind_speed",
-                  "solar_radiation", "river", "reservoir", "evaporation_tank", "pluviometer",
-                  "snowmeter")
 
 
 def monthly_profiles(settled: DataFrame, stations: DataFrame) -> DataFrame:
@@ -146,16 +142,23 @@ def reading_anomaly_scores(settled: DataFrame, stations: DataFrame, neighbors: i
 
     ``z`` is the reading's standard score in its sensor's (month, hour of day)
     cell; ``neighbor_z`` the mean score of the same metric at the nearest
-    stations in the same hour. ``score`` is |z - neighbor_z| where neighbours
+    stations in the same hour. A wind direction's standard score is its angle
+    from the cell's circular mean over the circular standard deviation. ``score`` is |z - neighbor_z| where neighbours
     report (a local anomaly the neighbours do not share), else |z|.
     """
-    s = settled.where(F.col("metric").isin(*SCORED_METRICS) & F.col("value").isNotNull())
+    s = settled.where(F.col("value").isNotNull())
     cell = Window.partitionBy("metric", "sensor_id", F.month("hour"), F.hour("hour"))
+    circular, angle = F.col("metric") == "wind_direction", F.radians("value")
     scored = s.select("metric", "sensor_id", "station_id", "hour", "value",
                       F.avg("value").over(cell).alias("mean"),
-                      F.stddev_samp("value").over(cell).alias("std"))
-    scored = scored.withColumn("z", F.when(F.col("std") > 0,
-                                           (F.col("value") - F.col("mean")) / F.col("std")))
+                      F.stddev_samp("value").over(cell).alias("std"),
+                      F.avg(F.when(circular, F.sin(angle))).over(cell).alias("sin"),
+                      F.avg(F.when(circular, F.cos(angle))).over(cell).alias("cos"))
+    off = F.pmod(F.col("value") - F.degrees(F.atan2("sin", "cos")) + 180, F.lit(360.0)) - 180
+    spread = F.degrees(F.sqrt(-2 * F.log(F.least(F.hypot("sin", "cos"), F.lit(1.0)))))
+    # Equal directions leave a spread of up to a millionth of a degree by rounding.
+    scored = scored.withColumn("z", F.when(circular, F.when(spread > 1e-5, off / spread)).when(
+        F.col("std") > 0, (F.col("value") - F.col("mean")) / F.col("std")))
     near = nearest_neighbors(stations, neighbors).select(
         "station_id", F.col("neighbor_id").alias("other"))
     others = scored.select("metric", F.col("station_id").alias("other"), "hour",

@@ -95,6 +95,15 @@ def test_spike_scores_highest(spark):
     assert (top.sensor_id, top.hour) == ("001M02", BASE + dt.timedelta(days=30, hours=12))
 
 
+def test_wind_direction_is_scored_by_its_angle_from_the_usual_one(spark):
+    rows = [("wind_direction", "001M06", dt.datetime(2021, 1, 1 + d, 12), 1,
+             180.0 if d == 20 else float((350 + 5 * (d % 5)) % 360), None) for d in range(31)]
+    scores = models.reading_anomaly_scores(settled(spark, rows), stations(spark)).collect()
+    assert len(scores) == 31
+    top, second = sorted(scores, key=lambda r: -r.score)[:2]
+    assert top.value == 180.0 and top.score > 5 * second.score
+
+
 def test_forecast_horizon_and_positive_volumes(spark):
     rows = [("reservoir", "001E01", BASE + dt.timedelta(days=d, hours=23), 1, 100.0, 50.0 - 0.1 * d)
             for d in range(120)]
