@@ -164,17 +164,15 @@ def scan(text: str | None) -> tuple:
             starts += found
             base.add(label)
     accepted: list[tuple[int, int, int, str]] = []
-    if any(k in joined for k in (b"licen", b"rights", b" domain", b" copyright", b" use ", b" under ",
-                                 b" permission", b" redistribut", b" cc ", b"without")):
-        known: dict[bytes, bool] = {}
-        for priority, keywords, pattern, label in rules():
-            for k in keywords:
-                if k not in known:
-                    known[k] = k in joined
-            if any(known[k] for k in keywords):
-                for m in pattern.finditer(joined):
-                    if not any(a <= m.start() and m.end() <= b for _, a, b, _ in accepted):
-                        accepted.append((priority, m.start(), m.end(), label))
+    known: dict[bytes, bool] = {}
+    for priority, keywords, pattern, label in rules():
+        for k in keywords:
+            if k not in known:
+                known[k] = k in joined
+        if any(known[k] for k in keywords):
+            for m in pattern.finditer(joined):
+                if not any(a <= m.start() and m.end() <= b for _, a, b, _ in accepted):
+                    accepted.append((priority, m.start(), m.end(), label))
     labels = base | {a[3] for a in accepted}
     score = max([0.0, *(0.95 if base else 0.0,), *(0.4 + 0.2 * a[0] - 0.05 for a in accepted)])
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),

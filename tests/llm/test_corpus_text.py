@@ -136,6 +136,8 @@ def test_license_phrases_stand_at_their_words():
     ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
     ("All rights reserved.", "all-rights-reserved"),
     ("available under the Creative Commons Attribution-ShareAlike license", "cc-by-sa"),
+    ("Released with the GNU GPL v3", "gpl-3"),
+    ("Everyone is permitted to copy and distribute verbatim copies", "gpl"),
     ("We met under the old bridge to use our rights.", ""),
 ])
 def test_one_license_one_label(text, label):
