@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, toxicity, urls, vectors
+from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, toxicity, urls, vector_codes, vectors
 from hydrolake.llm.staging import read_table
+from hydrolake.operators.joins import join_dimension
+from hydrolake.sources.staging import staged
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -103,3 +105,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents that share at least 85 % of their three-word shingles."""
     return near_dups.near_duplicates(read_table(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code every vector in four bytes, with the squared error of each vector and each label."""
+    coded = vector_codes.compress(read_table(spark, base_dir, "embeddings"))
+    rows = staged(coded.rows.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "codes")
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return join_dimension(rows, labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
