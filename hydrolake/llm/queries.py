@@ -14,9 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, toxicity, urls, vector_codes, vectors
+from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, token_counts, toxicity, urls, \
+    vector_codes, vectors
 from hydrolake.llm.staging import read_table
 from hydrolake.operators.joins import join_dimension
+from hydrolake.session import scratch_path
 from hydrolake.sources.staging import staged
 
 
@@ -114,3 +116,11 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return join_dimension(rows, labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count every document's bytes and tokens and tell which have more than 4096 tokens."""
+    docs = read_table(spark, base_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, vocabulary_path("piece_bpe_32k.model"), scratch_path(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
