@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, token_counts, toxicity, urls, \
-    vector_codes, vectors
+from hydrolake.llm import bpe, licenses, near_dups, packing, passages, quality, shards, token_alignment, \
+    token_counts, toxicity, urls, vector_codes, vectors
 from hydrolake.llm.staging import read_table
 from hydrolake.operators.joins import join_dimension
 from hydrolake.session import scratch_path
@@ -118,6 +118,15 @@ def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         "vec_id", "code", "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align two tokenizers over every document and rate their links by corpus-wide counts."""
+    found = token_alignment.align_tokens(
+        read_table(spark, base_dir, "documents"), vocabulary_path("byte_bpe_50k.json"),
+        vocabulary_path("piece_bpe_32k.model"))
+    return found.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links",
+                        "n_best", "count_sum", "groups_sha256")
+
+
 def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count every document's bytes and tokens and tell which have more than 4096 tokens."""
     docs = read_table(spark, base_dir, "documents").select(
