@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hydrolake.operators import ingest
 from hydrolake.plans.inputs import Inputs
+from hydrolake.plans.jobs import store_validated
+from hydrolake.session import scratch_path
 
 
 def measurement_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,6 +26,14 @@ def readings_settled(spark: SparkSession, base_dir: str) -> DataFrame:
     return Inputs(spark, base_dir).settled()
 
 
+def validated_readings(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """All readings judged, bad values taken out and short gaps filled, stored for readers.
+
+    Without ``lake_dir`` the table goes to a new lake under the checkpoint folder.
+    """
+    return store_validated(spark, Inputs(spark, base_dir).settled(), lake_dir or scratch_path(spark, "lake"))
+
+
 def readings_exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings with exact repeats (equal in every measured column) collapsed."""
     cols = [c for c in ingest.READINGS_COLUMNS if c not in ("file_name", "line_no")]

@@ -127,21 +127,9 @@ def test_strict_load_writes_nothing(spark, tmp_path):
     import pytest
 
     from hydrolake.plans import jobs
-    from hydrolake.sources.lake import path_exists
+    from hydrolake.sources.lake import Lake
     lines, files = frames(spark)
     lake = str(tmp_path / "lake")
     with pytest.raises(jobs.RejectedLines):
         jobs.ingest_frames(spark, lines, files, lake, full=True, strict=True)
-    assert not path_exists(spark, f"{lake}/settled")
-    assert spark.read.schema(ingest.READINGS_SCHEMA).parquet(f"{lake}/readings").count() == 0
-
-
-def test_wide_overwrite_replaces_every_year(spark, tmp_path):
-    from hydrolake.operators import align
-    path = str(tmp_path / "wide")
-    two_years = spark.createDataFrame(
-        [(1, "A", dt.datetime(2020, 5, 1)), (1, "A", dt.datetime(2021, 5, 1))],
-        "station_id bigint, station_name string, hour timestamp_ntz")
-    align.write_wide(two_years, path)
-    align.write_wide(two_years.where("year(hour) = 2021"), path)
-    assert [r.hour.year for r in align.read_wide(spark, path).collect()] == [2021]
+    assert "settled" not in Lake(spark, lake) and Lake(spark, lake).read("readings").count() == 0

@@ -16,6 +16,12 @@ def scratch():
     return tempfile.mkdtemp(prefix="hydrolake-test-")
 
 
+def store(spark, folder, name, rows):
+    stored = lake.Lake(spark, folder)
+    stored.replace(name, rows)
+    stored.publish()
+
+
 def odd_table(spark):
     # NULL, empty text, surrounding spaces, accents and a timestamp at a DST change.
     rows = [(1, None, dt.datetime(2023, 3, 26, 2, 30), 1.5), (2, "", None, None),
@@ -25,17 +31,41 @@ def odd_table(spark):
 
 def test_dump_and_restore_round_trip(spark, scratch):
     src = f"{scratch}/lake"
-    lake.write_table(odd_table(spark), src, "stations")
-    exported = lake.dump(spark, src, f"{scratch}/dump", tables=("stations",))
-    restored = lake.restore(spark, f"{scratch}/dump", f"{scratch}/restored", tables=("stations",))
-    assert exported["stations"] == 4
-    assert lake.same_table(lake.read_table(spark, src, "stations"), restored["stations"])
-    assert restored["stations"].where("name = ''").count() == 1
+    store(spark, src, "stations", odd_table(spark))
+    assert lake.dump(spark, src, f"{scratch}/dump") == {"stations": 4}
+    restored = lake.restore(spark, f"{scratch}/dump", f"{scratch}/restored").read("stations")
+    assert lake.same_table(lake.read_table(spark, src, "stations"), restored)
+    assert restored.where("name = ''").count() == 1
+    assert not lake.same_table(restored, restored.limit(3).unionByName(restored.where("station_id = 1")))
+    assert not lake.same_table(restored, restored.selectExpr("station_id", "name", "hour", "0D as v"))
+
+
+def test_readers_see_a_change_when_it_is_published(spark, scratch):
+    src = f"{scratch}/lake"
+    rows = spark.createDataFrame(
+        [(1, dt.datetime(y, 5, 1)) for y in (2020, 2021, 2022)], "station_id bigint, hour timestamp_ntz")
+    store(spark, src, "wide", rows)
+    job = lake.Lake(spark, src)
+    job.replace_partitions("wide", rows.where("year(hour) = 2021").selectExpr("station_id + 1 as station_id", "hour"))
+    job.append("wide", rows.where("year(hour) = 2020"))
+    def found(table):
+        return sorted((r.hour.year, r.station_id) for r in table.collect())
+    assert found(lake.read_table(spark, src, "wide")) == [(2020, 1), (2021, 1), (2022, 1)]
+    assert found(job.read("wide")) == [(2020, 1), (2020, 1), (2021, 2), (2022, 1)]
+    other = lake.Lake(spark, src)
+    job.publish()
+    assert found(lake.read_table(spark, src, "wide")) == found(job.read("wide"))
+    with pytest.raises(RuntimeError):
+        other.publish()
+    # A table without rows keeps its columns.
+    store(spark, src, "wide", rows.limit(0))
+    assert lake.read_table(spark, src, "wide").columns == ["station_id", "hour"]
+    assert lake.read_table(spark, src, "wide").count() == 0
 
 
 def test_snapshot_refuses_an_existing_label(spark, scratch):
     src = f"{scratch}/lake"
-    lake.write_table(odd_table(spark), src, "stations")
+    store(spark, src, "stations", odd_table(spark))
     when = dt.datetime(2024, 5, 6, 7, 8, 9)
     rows = lake.snapshot(spark, src, f"{scratch}/backups", when, tables=("stations",))
     assert rows == [("stations", "20240506_070809", 4)]
@@ -53,14 +83,13 @@ def test_compaction_keeps_rows_and_points_readers(spark, scratch):
         "cast(null as string) as sensor_name", "cast(id as double) as value",
         "cast(null as double) as volume_hm3", "cast(null as double) as error_pct",
         "2020 + cast(id % 2 as int) as year")
-    lake.write_table(readings.repartition(40), src, "readings")
+    store(spark, src, "readings", readings.repartition(40))
     before = lake.read_table(spark, src, "readings")
     report = lake.compact(spark, src, "readings", rows_per_file=1000)
     after = lake.read_table(spark, src, "readings")
     assert report["rows_before"] == report["rows_after"] == 5000
     assert report["files_after"] < report["files_before"]
     assert lake.same_table(before, after)
-    assert "compacted" in lake.table_location(spark, src, "readings")
 
 
 def test_landing_clean_write_replaces_only_same_names(spark, scratch):
@@ -176,17 +205,69 @@ def test_a_load_that_broke_off_is_repeated_without_doubling(spark, scratch, monk
         broken.setattr(jobs, "upsert_settled", break_off)
         with pytest.raises(OSError):
             jobs.ingest_frames(spark, lines, files, target, full=False)
-    assert lake.read_table(spark, target, "readings").count() == 2
+    assert lake.read_table(spark, target, "readings").count() == 1  # readers never see half a load
     for loaded in (1, 0):
         assert jobs.ingest_frames(spark, lines, files, target, full=False)["loaded"] == loaded
         for table in ("readings", "rejects"):
             stored = lake.read_table(spark, target, table)
             assert sorted(r.file_name for r in stored.collect()) == names
-        assert spark.read.parquet(f"{target}/settled").count() == 2
+        assert lake.read_table(spark, target, "settled").count() == 2
     # A lake restored from a dump knows which files it holds.
-    state = ("readings", "rejects", *lake.STATE_TABLES)
-    assert set(state) <= set(lake.stored_tables(spark, target))
-    lake.dump(spark, target, f"{scratch}/dump", state)
-    lake.restore(spark, f"{scratch}/dump", f"{scratch}/restored", state)
+    lake.dump(spark, target, f"{scratch}/dump")
+    lake.restore(spark, f"{scratch}/dump", f"{scratch}/restored")
     assert jobs.ingest_frames(spark, lines, files, f"{scratch}/restored", full=False)["loaded"] == 0
     assert lake.read_table(spark, f"{scratch}/restored", "readings").count() == 2
+
+
+def network(spark, stations, readings):
+    """Made-up inputs: a station sheet, one catalog fetch, and one temperature file per reading."""
+    sheet = spark.createDataFrame([(i, f"S{i}", "N", "EMBALSE", "500000", "4000000", "1") for i in stations],
+                                  "station_id bigint, name string, province string, type_description string, "
+                                  "x string, y string, z string")
+    entry = '{"tipoestacion": "E", "subsistema": null, "sensores": ["00%dM02"], "nombres": ["T"]}'
+    entries = spark.createDataFrame([(dt.datetime(2024, 1, 1), str(i), entry % i) for i in stations],
+                                    "fetched_at timestamp_ntz, station_key string, entry string")
+    names = {r: f"{r[0]}_00{r[0]}M02_{n}.csv" for n, r in enumerate(readings)}
+    lines = spark.createDataFrame([(names[r], 1, f"{r[0]};P;00{r[0]}M02;{r[1]};{r[2]};0") for r in readings],
+                                  "file_name string, line_no int, text string")
+    files = spark.createDataFrame([(n, 90, dt.datetime(2024, 2, 3)) for n in names.values()],
+                                  "file_name string, size_bytes bigint, landed_at timestamp_ntz")
+    return sheet, entries, lines, files
+
+
+def values(spark, target):
+    wide = lake.read_table(spark, target, "wide").where("tmp_degc is not null")
+    return sorted((r.station_id, r.hour.year, r.tmp_degc) for r in wide.collect())
+
+
+def test_the_wide_table_catches_up_after_a_crash_between_load_and_refresh(spark, scratch):
+    from hydrolake.plans import jobs
+    target = f"{scratch}/lake"
+    first = [(1, "31/12/20 22:00", "1"), (1, "01/01/21 02:00", "2")]
+    late = [(1, "31/12/20 23:00", "3"), (1, "01/01/21 01:00", "4")]
+    sheet, entries, lines, files = network(spark, [1], first + late)
+    jobs.run_update(spark, sheet, entries, lines, files.limit(2), target)
+    assert values(spark, target) == [(1, 2020, 1.0), (1, 2021, 2.0)]
+    jobs.ingest_frames(spark, lines, files.limit(3), target, full=False)  # no refresh follows
+    before = lake.Lake(spark, target)._tables["wide"]["folders"]
+    assert jobs.ingest_frames(spark, lines, files.limit(3), target, full=False) == {"loaded": 0, "rejected": 0}
+    assert jobs.refresh_wide(spark, target) == {"rebuilt": [2020]}
+    assert len(set(before) & set(lake.Lake(spark, target)._tables["wide"]["folders"])) == 1
+    assert values(spark, target) == [(1, 2020, 1.0), (1, 2020, 3.0), (1, 2021, 2.0)]
+    jobs.ingest_frames(spark, lines, files, target, full=True)
+    assert jobs.refresh_wide(spark, target) == {"rebuilt": "all"}
+    assert len(values(spark, target)) == 4
+
+
+def test_rebuilt_tables_are_seen_after_a_compaction(spark, scratch):
+    from hydrolake.plans import jobs
+    target = f"{scratch}/lake"
+    readings = [(1, "31/12/20 22:00", "1"), (2, "31/12/20 22:00", "2")]
+    sheet, entries, lines, files = network(spark, [1, 2], readings)
+    jobs.run_update(spark, sheet.limit(1), entries.limit(1), lines, files.limit(1), target)
+    for name in lake.Lake(spark, target).names():
+        lake.compact(spark, target, name, 1000)
+    jobs.run_update(spark, sheet, entries, lines, files, target)
+    for name in ("stations", "sensors", "published_stations", "readings", "settled", "loaded_files"):
+        assert lake.read_table(spark, target, name).count() == 2, name
+    assert len(values(spark, target)) == 2
