@@ -69,6 +69,13 @@ def rain_storm_events(settled: DataFrame, dry_hours: int = 6) -> DataFrame:
             .drop("storm"))
 
 
+def monthly_means(settled: DataFrame) -> DataFrame:
+    """Mean ``x`` of every sensor's values per year and month; angles have none."""
+    known = settled.where(F.col("value").isNotNull() & (F.col("metric") != "wind_direction"))
+    return known.groupBy("metric", "sensor_id", F.month("hour").alias("month"), F.year("hour").alias("year")).agg(
+        F.round(F.avg("value"), 6).alias("x"))
+
+
 def seasonal_trend_test(settled: DataFrame) -> DataFrame:
     """Seasonal Kendall test and slope of every sensor's monthly means.
 
@@ -76,11 +83,8 @@ def seasonal_trend_test(settled: DataFrame) -> DataFrame:
     do not count. One month of the year holds one value per year of record,
     which bounds the arrays that are paired.
     """
-    known = settled.where(F.col("value").isNotNull() & (F.col("metric") != "wind_direction"))
     sensor = ["metric", "sensor_id"]
-    monthly = known.groupBy(*sensor, F.month("hour").alias("month"), F.year("hour").alias("year")).agg(
-        F.round(F.avg("value"), 6).alias("x"))
-    seasons = monthly.groupBy(*sensor, "month").agg(F.collect_list(F.struct("year", "x")).alias("v"))
+    seasons = monthly_means(settled).groupBy(*sensor, "month").agg(F.collect_list(F.struct("year", "x")).alias("v"))
     slopes = F.flatten(F.transform("v", lambda a: F.transform(
         F.filter("v", lambda b: b["year"] > a["year"]),
         lambda b: (b["x"] - a["x"]) / (b["year"] - a["year"]))))

@@ -6,11 +6,15 @@ returns a DataFrame; the work itself lives in :mod:`hydrolake.operators`.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hydrolake.operators import (align, approx, backfill, catalog, climate, hydrology,
-                                 models, quality, spatial)
+from hydrolake.operators import (align, approx, backfill, catalog, changes, climate, floods, hydrology,
+                                 models, quality, reports, spatial)
 from hydrolake.plans.inputs import Inputs
+from hydrolake.sources.staging import staged
 
 
 # --- Load audits ----------------------------------------------------------------------
@@ -191,6 +195,39 @@ def standardized_precipitation_index(spark: SparkSession, base_dir: str) -> Data
     return climate.standardized_precipitation_index(province_daily_rainfall(spark, base_dir))
 
 
+def sensor_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.sensor_change_points(Inputs(spark, base_dir).settled())
+
+
+# --- Floods and reports ---------------------------------------------------------------
+
+def storm_flood_links(spark: SparkSession, base_dir: str, radius_m: float = 30_000.0,
+                      window_hours: int = 48) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    settled = staged(src.settled().where(F.col("metric").isin("river", "pluviometer")), "flood-readings")
+    return floods.storm_flood_links(
+        hydrology.river_high_water_episodes(settled), climate.rain_storm_events(settled), settled,
+        catalog.typed_stations(src.station_sheet), radius_m, window_hours)
+
+
+def regional_rain_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    rain = staged(src.settled().where(F.col("metric") == "pluviometer"), "rain-readings")
+    return floods.regional_rain_frequency(hydrology.rain_duration_maxima(rain), rain, src.station_sheet)
+
+
+def monthly_water_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    return reports.monthly_water_bulletin(src.readings(), src.station_sheet, province_daily_rainfall(spark, base_dir))
+
+
+def published_figure_revisions(spark: SparkSession, base_dir: str,
+                               cut: datetime.datetime = datetime.datetime(2024, 3, 1)) -> DataFrame:
+    src = Inputs(spark, base_dir)
+    readings = src.parsed().where(F.col("reason").isNull() & F.col("metric").isin("reservoir", "temperature"))
+    return reports.published_figure_revisions(staged(readings, "figure-readings"), src.station_sheet, cut)
+
+
 # --- Space ----------------------------------------------------------------------------
 
 def station_nearest_neighbors(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
