@@ -85,32 +85,27 @@ def rain_duration_maxima(settled: DataFrame, durations: tuple[int, ...] = RAIN_D
         F.lit(None).cast("double").alias("mm"))
     points = hourly.unionByName(probes)
     order = Window.partitionBy("sensor_id").orderBy("h")
-    sums, cands = {}, []
+    sums, kept = {}, []
     for d in durations:
         frames = {"end": (order.rangeBetween(-(d - 1), 0), F.col("h") - (d - 1)),
                   "next": (order.rangeBetween(1, d), F.col("h") + 1)}
+        windows = []
         for kind, (frame, start) in frames.items():
-            sums[f"t_{kind}_{d}"] = F.sum("mm").over(frame)
-            sums[f"n_{kind}_{d}"] = F.count("mm").over(frame)
-            cands.append(F.struct(F.lit(d).alias("duration_hours"), start.alias("s"),
-                                  F.col(f"t_{kind}_{d}").alias("total"),
-                                  F.col(f"n_{kind}_{d}").alias("readings"),
-                                  F.lit(kind).alias("kind")))
-    windows = (points.withColumns(sums)
-               .select("sensor_id", F.col("mm").isNull().alias("probe"),
-                       F.explode(F.array(*cands)).alias("w"))
-               .select("sensor_id", "probe", "w.*")
-               .where((F.col("readings") > 0)
-                      & ((F.col("kind") == "next") | ~F.col("probe")))
-               .withColumn("window_start", from_epoch_hours(F.col("s")))
-               .withColumn("year", F.year("window_start")))
-    windows = windows.join(years, ["sensor_id", "year"], "left_semi")
-    best = (windows.groupBy("sensor_id", "year", "duration_hours")
-            .agg(F.max("total").alias("max_mm"),
-                 F.min_by("window_start", F.struct(-F.col("total"), F.col("s")))
-                 .alias("window_start")))
-    return best.select("sensor_id", "year", F.col("duration_hours").cast("int"),
-                       (F.col("max_mm") / MICRO).alias("max_mm"), "window_start")
+            sums[f"{kind}_{d}"] = F.struct(
+                F.sum("mm").over(frame).alias("total"), (-start).alias("before"),
+                F.year(from_epoch_hours(start)).alias("year"), F.lit(d).alias("duration_hours"))
+            windows.append(F.when(F.col(f"{kind}_{d}.total").isNotNull(), F.col(f"{kind}_{d}")))
+        # A probe has no hour of its own, so no window ends at it.
+        end, following = F.when(F.col("mm").isNotNull(), windows[0]), windows[1]
+        # Of two windows of one year only the better one is kept: more rain, then the earlier start.
+        one_year = end["year"] == following["year"]
+        kept += [F.when(one_year, F.greatest(end, following)).otherwise(end), F.when(~F.coalesce(one_year, F.lit(False)), following)]
+    best = (points.withColumns(sums).select("sensor_id", F.inline(F.filter(F.array(*kept), lambda w: w.isNotNull())))
+            .groupBy("sensor_id", "year", "duration_hours")
+            .agg(F.max(F.struct("total", "before")).alias("best")))
+    return best.join(years, ["sensor_id", "year"], "left_semi").select(
+        "sensor_id", "year", "duration_hours", (F.col("best.total") / MICRO).alias("max_mm"),
+        from_epoch_hours(-F.col("best.before")).alias("window_start"))
 
 
 def gumbel_annual_maxima(daily: DataFrame) -> DataFrame:

@@ -115,27 +115,13 @@ def parse_landing(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every data line of every loadable file, parsed.
 
     Columns: those of :data:`READINGS_COLUMNS` plus ``text``, ``reason`` and
-    the file's ``landed_at`` (which later orders late corrections). When the
-    scan yields fewer splits than the session has cores (a small input), the
-    lines are spread first so parsing uses every core; large inputs already
-    arrive in many splits and are not reshuffled.
+    the file's ``landed_at`` (which later orders late corrections). Lines
+    are parsed where they are read, without a shuffle.
     """
-    data = lines.where(F.col("line_no") > 0)
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if _scan_splits(data) < cores:
-        data = data.repartition(cores)
-    joined = join_dimension(data, loadable_files(files), "file_name")
+    joined = join_dimension(lines.where(F.col("line_no") > 0), loadable_files(files), "file_name")
     return parse_data_lines(joined).select(*READINGS_COLUMNS, "text", "reason", "landed_at")
 
 
-def _scan_splits(df: DataFrame) -> int:
-    """Number of partitions the plan starts with (large when it cannot be told)."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access
-        return 1 << 30
-
-
 def loaded(parsed: DataFrame) -> DataFrame:
     """The readings table: one row per loaded line, repeats kept."""
     return parsed.where(F.col("reason").isNull()).select(*READINGS_COLUMNS)

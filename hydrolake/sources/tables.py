@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("station_sheet", "sensor_catalog", "landing_files", "landing_lines", "placemarks")
 
+#: Session setting: the number of partitions over which landed lines are spread before
+#: they are parsed. Unset, they stay where they are read, which suits files of many row groups.
+SPREAD_LINES = "spark.hydrolake.landingLines.partitions"
+
 _COLUMNS = {
     "station_sheet": ("station_id", "name", "province", "type_description", "x", "y", "z"),
     "sensor_catalog": ("fetched_at", "station_key", "entry"),
@@ -53,7 +57,8 @@ class RawInputs:
 
     @property
     def landing_lines(self) -> DataFrame:
-        return read_raw(self.spark, self.base_dir, "landing_lines")
+        lines, spread = read_raw(self.spark, self.base_dir, "landing_lines"), self.spark.conf.get(SPREAD_LINES, None)
+        return lines.repartition(int(spread)) if spread else lines
 
     @property
     def placemarks(self) -> DataFrame:
