@@ -69,18 +69,26 @@ def paragraphs(text: str, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return first, digests[first].view(np.int64)
 
 
-def remove_words(text: str, firsts: list[int], n_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without the ``n_words`` words from each of ``firsts`` on, and the removed character ranges, merged."""
-    bounds, merged = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)], []
+def remove_words(text: str, firsts: list[int], originals: list[int], n_words: int) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without repeated paragraphs, and the removed character ranges.
+
+    ``firsts`` are the paragraphs' first words. ``originals`` gives the first word of the
+    same paragraph's first occurrence if that lies in this text too, and -1 otherwise.
+    Such occurrences may overlap their own repeats, so they stay whole unless an earlier
+    document holds their words.
+    """
+    bounds = [m.start() for m in re.finditer(r"\S+", text)] + [len(text)]
     bounds[0] = 0
-    for first in sorted(firsts):
-        start, end = bounds[first], bounds[first + n_words]
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    edges = [0, *(x for span in merged for x in span), len(text)]
-    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(m) for m in merged]
+    gone = np.zeros(len(bounds) + 1, dtype=bool)  # with a word that stays before the first and after the last
+    own = [(first, original) for first, original in zip(firsts, originals) if original >= 0]
+    elsewhere = [first for first, original in zip(firsts, originals) if original < 0]
+    for starts, state in (([f for f, _ in own], True), ({o for _, o in own}, False), (elsewhere, True)):
+        for start in starts:
+            gone[start + 1:start + 1 + n_words] = state
+    edges = np.flatnonzero(gone[1:] != gone[:-1])
+    removed = [(bounds[a], bounds[b]) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+    cuts = [0, *(x for span in removed for x in span), len(text)]
+    return "".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])), removed
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
@@ -92,11 +100,12 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
     replaced) lists the character ranges, from 0, that the original text lost.
     Null and empty texts stay as they are, and so do rows whose text is all
     new. A text of ``least_words`` or more that an earlier document holds in
-    full becomes empty. Where a repeated passage starts or ends within a
-    sentence, up to ``STRIDE`` of its words can stay at that end. The id column
-    must be unique.
+    full becomes empty. A passage's first occurrence stays whole also where it
+    overlaps a repeat of its own, as in a refrain. Where a repeated passage starts
+    or ends within a sentence, up to ``STRIDE`` of its words can stay at that end.
+    Ids must be unique; rows repeated as a whole count as one document and are
+    treated alike. An empty table gives no rows.
     """
-    columns = [c for c in docs.columns if c != "removed"]
     key = F.col(f"`{id_col}`")
     source = docs.select(key.alias("id"), F.col(f"`{text_col}`").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
@@ -120,17 +129,18 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, id_c
         F.min(F.struct("id", "first")).alias("original"), F.count("*").alias("n")).where("n > 1")
         .select(*digest, "original"), "repeated-passages")
     repeats = staged(found.join(originals, digest).where(F.struct("id", "first") != F.col("original"))
-                     .select("id", "first"), "passage-copies")
-    spans = repeats.groupBy("id").agg(F.collect_list("first").alias("_spans"))
+                     .select("id", "first", F.when(F.col("id") == F.col("original.id"), F.col("original.first"))
+                             .otherwise(-1).alias("of")), "passage-copies")
+    spans = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "of")).alias("spans"))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = [(t, []) if t is None or s is None or not len(s)
-                else remove_words(t, s.tolist(), least_words) for t, s in zip(texts, spans)]
+    def cut(texts: pd.Series, firsts: pd.Series, originals: pd.Series) -> pd.DataFrame:
+        rows = [(t, []) if t is None or f is None else remove_words(t, f.tolist(), o.tolist(), least_words)
+                for t, f, o in zip(texts, firsts, originals)]
         return pd.DataFrame({"text": pd.Series([r[0] for r in rows], dtype=object),
                              "removed": [[{"start": a, "end": b} for a, b in r[1]] for r in rows]})
 
-    joined = docs.join(spans.withColumnRenamed("id", "_id"), key == F.col("_id"), "left")
-    done = joined.withColumn("_cut", cut(F.col(f"`{text_col}`"), F.col("_spans")))
-    return done.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in columns],
-                       F.col("_cut.removed").alias("removed"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("id"))
+    done = rows.join(spans, "id", "left").select("row", cut(F.col(f"row.`{text_col}`"), "spans.first", "spans.of").alias("cut"))
+    return done.select(*[F.col("cut.text").alias(c) if c == text_col else F.col(f"row.`{c}`")
+                         for c in docs.columns if c != "removed"], F.col("cut.removed").alias("removed"))
