@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents, pages or vectors:
 * ``toxicity``    toxicity scores from boosted trees
 * ``licenses``    license detection by ordered signature rules
 * ``near_dups``   near-duplicate groups from bottom-k sketches
+* ``vector_codes``     short codes of vectors through memoised grid cells
+* ``token_alignment``  links between two tokenizers' tokens
+* ``token_counts``     token counts from a cache of text digests
 
 ``queries`` applies them to the stored tables. Steps that several jobs read
 are written once below ``spark.checkpoint.dir`` (see :mod:`hydrolake.sources.staging`), so a

@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -30,55 +30,63 @@ from hydrolake.sources.staging import staged
 
 #: Tokens after which a block of documents is complete, and remembered windows after which the memory starts anew.
 BLOCK_TOKENS = 1_000_000
-MOST_WINDOWS = 200_000
+MOST_WINDOWS = 400_000
 
 #: Pairs of token ids are stored as one long: the first id above the lowest 32 bits, the second in them.
 ID_BITS = 32
+ID_TYPE, PAIR_TYPE = np.dtype("u4"), np.dtype("i8")
 
 
 class Windows(dict):
     """Numbers of known windows by their token ids, and each window's alignment by number.
 
-    The key of a window of one token each is their pair as a number, that of any other
-    window the two tuples of ids.
+    A key holds both sides' ids as stored by :data:`ID_TYPE`, and ``links`` the linked pairs
+    of ids as stored by :data:`PAIR_TYPE`.
     """
 
-    def __init__(self, left_sizes: np.ndarray, right_sizes: np.ndarray):
+    def __init__(self, left_sizes: list[int], right_sizes: list[int]):
         super().__init__()
         self._left_sizes, self._right_sizes = left_sizes, right_sizes
         self.groups: list[str] = []
         self.n_groups: list[int] = []
-        self.links: list[list[int]] = []
-
-    def __missing__(self, key) -> int:
-        left, right = ((key >> ID_BITS,), (key & (1 << ID_BITS) - 1,)) if isinstance(key, int) else key
-        links, cuts = align(self._left_sizes[list(left)].tolist(), self._right_sizes[list(right)].tolist())
-        groups, i, j = [], 0, 0
-        for i_end, j_end in cuts:
-            groups.append(",".join(map(str, left[i:i_end])) + "|" + ",".join(map(str, right[j:j_end])))
-            i, j = i_end, j_end
+        self.links: list[bytes] = []
+
+    def __missing__(self, key: tuple[bytes, bytes]) -> int:
+        left, right = (memoryview(side).cast("I").tolist() for side in key)
+        groups, links = align(left, right, self._left_sizes, self._right_sizes)
         self.groups.append(";".join(groups))
         self.n_groups.append(len(groups))
-        self.links.append([left[i] << ID_BITS | right[j] for i, j in links])
-        self[key] = len(self.groups) - 1
-        return self[key]
+        self.links.append(array("q", links).tobytes())
+        self[key] = number = len(self.links) - 1
+        return number
 
 
-def align(left_sizes: list[int], right_sizes: list[int]) -> tuple[list, list]:
-    """Pairs of overlapping tokens, and the places after which both sides end together.
+def align(left: list[int], right: list[int], left_sizes: list[int], right_sizes: list[int]) -> tuple[list, list]:
+    """The groups of two lists of tokens that span the same bytes, and their linked pairs.
 
-    Tokens are given by their sizes, which have the same sum on both sides. Both results
-    are lists of (position on the left, position on the right).
+    The sizes give each id's bytes. A group is written as ``a1,a2|b1`` and ends where a
+    token of either side does; a pair is one number, see :data:`ID_BITS`.
     """
-    left_ends, right_ends = list(accumulate(left_sizes)), list(accumulate(right_sizes))
-    links, cuts, i, j = [], [], 0, 0
-    while i < len(left_ends):
-        left_end, right_end = left_ends[i], right_ends[j]
-        links.append((i, j))
-        i, j = i + (left_end <= right_end), j + (right_end <= left_end)
-        if left_end == right_end:
-            cuts.append((i, j))
-    return links, cuts
+    groups, links, i, j = [], [], 0, 0
+    while i < len(left):
+        a, b = left[i], right[j]
+        left_text, right_text, ahead = str(a), str(b), left_sizes[a] - right_sizes[b]
+        links.append(a << ID_BITS | b)
+        while ahead:  # bytes by which the left side has come further
+            if ahead < 0:
+                i += 1
+                a = left[i]
+                ahead += left_sizes[a]
+                left_text += f",{a}"
+            else:
+                j += 1
+                b = right[j]
+                ahead -= right_sizes[b]
+                right_text += f",{b}"
+            links.append(a << ID_BITS | b)
+        groups.append(f"{left_text}|{right_text}")
+        i, j = i + 1, j + 1
+    return groups, links
 
 
 class Aligner:
@@ -104,7 +112,7 @@ class Aligner:
 
     def forget(self) -> None:
         """Start the memory of windows anew."""
-        self.windows = Windows(*self._sizes)
+        self.windows = Windows(*(sizes.tolist() for sizes in self._sizes))
 
     def split(self, text: str | None) -> tuple[int, int, np.ndarray]:
         """Number of tokens on both sides and the windows' numbers.
@@ -124,16 +132,12 @@ class Aligner:
         shared = np.zeros(len(data), dtype=bool)
         shared[marked[0]] = True
         anchors = marked[1][shared[marked[1]]]
-        (left, right), cuts = sides, [np.append(np.searchsorted(s, anchors), len(s)) for s in starts]
-        single = (np.diff(cuts[0]) == 1) & (np.diff(cuts[1]) == 1)
-        numbers = np.empty(len(anchors), dtype=np.int64)
-        pairs = left[cuts[0][:-1][single]] << ID_BITS | right[cuts[1][:-1][single]]
-        numbers[single] = list(map(self.windows.__getitem__, pairs.tolist()))
-        left_ids, right_ids = left.tolist(), right.tolist()
-        others = np.flatnonzero(~single)
-        numbers[others] = [self.windows[tuple(left_ids[a:b]), tuple(right_ids[c:d])] for a, b, c, d in zip(
-            *(x.tolist() for side in cuts for x in (side[others], side[others + 1])))]
-        return len(left), len(right), numbers
+        cuts = [np.append(np.searchsorted(s, anchors), len(s)) for s in starts]
+        left_ids, right_ids = (ids.astype(ID_TYPE).tobytes() for ids in sides)
+        left, right = ((cut * ID_TYPE.itemsize).tolist() for cut in cuts)
+        numbers = [self.windows[left_ids[a:b], right_ids[c:d]]
+                   for a, b, c, d in zip(left, left[1:], right, right[1:])]
+        return len(sides[0]), len(sides[1]), np.array(numbers)
 
     def groups(self, numbers: np.ndarray) -> str:
         """The groups of a text's windows as ``a1,a2|b1;a3|b2,b3``."""
@@ -177,13 +181,17 @@ def _blocks(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
         def block() -> pa.RecordBatch:
             known = aligner.windows
             own, numbers, times = np.unique(np.concatenate(windows), return_inverse=True, return_counts=True)
-            lists = [known.links[n] for n in own.tolist()]
-            sizes = np.array([len(x) for x in lists], dtype=np.int64)
-            pairs, links = np.unique(np.fromiter(chain.from_iterable(lists), np.int64), return_inverse=True)
+            lists = list(map(known.links.__getitem__, own.tolist()))
+            sizes = np.fromiter(map(len, lists), np.int64) // PAIR_TYPE.itemsize
+            edges = np.append(0, np.cumsum([len(x) for x in windows]))
+            groups = np.fromiter(map(known.n_groups.__getitem__, own.tolist()), np.int64)
+            of_docs = [np.diff(np.append(0, np.cumsum(x[numbers]))[edges]) for x in (groups, sizes)]
+            pairs, links = np.unique(np.frombuffer(b"".join(lists), PAIR_TYPE), return_inverse=True)
             linked = np.zeros(len(pairs), dtype=np.int64)
             np.add.at(linked, links, np.repeat(times, sizes))
             columns = [pa.array(column, kind) for column, kind in zip(
-                zip(*rows), [id_field, *[pa.int64()] * 5, pa.string()])]
+                (*list(zip(*rows))[:3], *of_docs, np.diff(edges), [r[3] for r in rows]),
+                [id_field, *[pa.int64()] * 5, pa.string()])]
             documents = pa.StructArray.from_arrays(columns, names=names)
             return pa.RecordBatch.from_arrays(
                 [pa.array([first_block + done]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), documents),
@@ -195,10 +203,8 @@ def _blocks(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
             id_field = batch.schema.field("id").type
             for key, text in zip(batch["id"].to_pylist(), batch["text"]):
                 n_left, n_right, numbers = aligner.split(text.as_py())
-                listed = numbers.tolist()
-                rows.append((key, n_left, n_right, sum(map(aligner.windows.n_groups.__getitem__, listed)),
-                             sum(map(len, map(aligner.windows.links.__getitem__, listed))), len(listed),
-                             hashlib.sha256(aligner.groups(numbers).encode()).hexdigest() if listed else ""))
+                rows.append((key, n_left, n_right,
+                             hashlib.sha256(aligner.groups(numbers).encode()).hexdigest() if n_left else ""))
                 windows.append(numbers)
                 tokens += n_left
                 if tokens >= BLOCK_TOKENS:
