@@ -4,7 +4,8 @@ Encodings form a monoid under "join": a long text is halved until a piece is
 small enough to encode at once, and neighbours are joined by encoding the text
 around the cut again. The window around the cut grows until both of its ends
 are certain token boundaries, so all tokens outside it stand. Decoding
-concatenates the halves' bytes.
+concatenates the halves' bytes. Each text is encoded whole and on its own, so
+repeated rows get equal ids and an empty table an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 CERTAIN = re.compile(r"(?<=\S)(?=[ \n])")
 
 #: Characters that are encoded in one go.
-LEAF_CHARS = 32_768
+LEAF_CHARS = 1024
 
 
 def ranks_from_tiktoken(path: str) -> dict[bytes, int]:

@@ -5,17 +5,24 @@ can match at all; only those run their regular expression. Each rule has a
 priority, and a match that lies within the words of a match of the same or a
 higher priority is dropped, so "apache license version 2.0" is not also
 reported as an unversioned Apache license.
+
+Each text is scanned on its own and whole, so repeated rows get equal results
+and an empty table an empty one.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hydrolake.llm.license_signatures import NAMES, NOTICES, TEXTS
+
 #: Phrases that always count, wherever their words stand in a row.
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -23,93 +30,8 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Names of licenses as regular expressions over normalised words, and their labels.
-NAMES = {
-    r"mit": "mit",
-    r"(expat|x11)": "mit",
-    r"apache( software)?( license)?( version)? 2( 0)?": "apache-2",
-    r"apache( software)?( license)?( version)? 1( \d)?": "apache-1",
-    r"apache": "apache",
-    r"(gnu )?(affero general public|affero gpl|agpl)( license)?( version| v)? ?3( 0)?": "agpl-3",
-    r"(gnu )?(affero general public|agpl)": "agpl",
-    r"(gnu )?(lesser general public|library general public|lesser gpl|lgpl)( license)?( version| v)? ?2( \d)?": "lgpl-2",
-    r"(gnu )?(lesser general public|lesser gpl|lgpl)( license)?( version| v)? ?3( 0)?": "lgpl-3",
-    r"(gnu )?(lesser general public|library general public|lgpl)": "lgpl",
-    r"(gnu )?(general public|gpl)( license)?( version| v)? ?2( 0)?": "gpl-2",
-    r"(gnu )?(general public|gpl)( license)?( version| v)? ?3( 0)?": "gpl-3",
-    r"(gnu general public|gnu gpl|gpl)": "gpl",
-    r"(gnu free documentation|gfdl)( license)?( version)?( 1( \d)?)?": "gfdl",
-    r"(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)": "bsd-2",
-    r"(bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)": "bsd-3",
-    r"(bsd 4 clause|4 clause bsd|original bsd)": "bsd-4",
-    r"(0bsd|zero clause bsd)": "0bsd",
-    r"bsd": "bsd",
-    r"(mozilla public|mpl)( license)?( version)? 2( 0)?": "mpl-2",
-    r"(mozilla public|mpl)( license)?( version)? 1( \d)?": "mpl-1",
-    r"(mozilla public|mpl)": "mpl",
-    r"(eclipse public|epl)( license)?( version| v)? ?2( 0)?": "epl-2",
-    r"(eclipse public|epl)( license)?( version| v)? ?1( 0)?": "epl-1",
-    r"(eclipse public|epl)": "epl",
-    r"(common development and distribution|cddl)": "cddl",
-    r"(common public attribution|cpal)": "cpal",
-    r"(european union public|eupl)": "eupl",
-    r"(isc|internet systems consortium)": "isc",
-    r"(boost software|bsl)": "boost",
-    r"zlib": "zlib",
-    r"(unlicense|the unlicense)": "unlicense",
-    r"wtfpl": "wtfpl",
-    r"artistic( license)? 2( 0)?": "artistic-2",
-    r"artistic": "artistic",
-    r"(python software foundation|psf)": "psf",
-    r"php( license)?": "php",
-    r"(postgresql|postgres)": "postgresql",
-    r"ruby": "ruby",
-    r"(sil open font|ofl)": "ofl",
-    r"(microsoft public|ms pl)": "ms-pl",
-    r"(microsoft reciprocal|ms rl)": "ms-rl",
-    r"(server side public|sspl)": "sspl",
-    r"(business source|busl)": "busl",
-    r"(open database|odbl)": "odbl",
-    r"(open data commons attribution|odc by)": "odc-by",
-    r"(community data license agreement|cdla)": "cdla",
-    r"(creative commons|cc) (attribution|by) (non ?commercial|nc) (share ?alike|sa)": "cc-by-nc-sa",
-    r"(creative commons|cc) (attribution|by) (non ?commercial|nc) (no ?deriv(ative)?s?|nd)": "cc-by-nc-nd",
-    r"(creative commons|cc) (attribution|by) (non ?commercial|nc)": "cc-by-nc",
-    r"(creative commons|cc) (attribution|by) (share ?alike|sa)": "cc-by-sa",
-    r"(creative commons|cc) (attribution|by) (no ?deriv(ative)?s?|nd)": "cc-by-nd",
-    r"(creative commons|cc) (attribution|by)": "cc-by",
-    r"(creative commons zero|cc zero|cc0)": "cc0",
-    r"creative commons": "cc",
-}
-
-#: How texts refer to a license; {} stands for its name.
-NOTICES = (
-    r"(licen[sc]ed|released|distributed|available|published|provided|covered) (under|by|with)"
-    r"( the)?( terms of)?( the)? {}( public)?( licen[sc]e)?",
-    r"(subject to|under|see|by) the( terms of the)? {}( public)? licen[sc]e",
-    r"spdx licen[sc]e identifier {}",
-    r"licen[sc]e( is| type)? {}",
-)
-
-#: Sentences of license texts themselves.
-SENTENCES = {
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "the software is provided as is without warranty of any kind": "mit",
-    "permission to use copy modify and or distribute this software for any purpose": "isc",
-    "redistribution and use in source and binary forms with or without modification": "bsd",
-    "neither the name of .{1,80} nor the names of its contributors": "bsd-3",
-    "this program is free software you can redistribute it and or modify": "gpl",
-    "this library is free software you can redistribute it and or modify": "lgpl",
-    "everyone is permitted to copy and distribute verbatim copies": "gpl",
-    "this source code form is subject to the terms of the mozilla public": "mpl-2",
-    "this is free and unencumbered software released into the public domain": "unlicense",
-    "(released|dedicated|placed|is) (into|to|in) the public domain": "public-domain",
-    "no copyright( and related rights)? (is|are) claimed": "public-domain",
-    "all rights reserved": "all-rights-reserved",
-    "(may not|must not) be (copied|reproduced|redistributed) without": "all-rights-reserved",
-    "for (personal|private) use only": "personal-use",
-    "(not for|no) commercial use": "non-commercial",
-}
+#: No match reaches further than this many bytes from a keyword in it.
+REACH = 512
 
 #: Everything that separates words, and lower-casing, byte by byte.
 _WORD = {*range(48, 58), *range(97, 123), *range(128, 256)}
@@ -124,15 +46,20 @@ def _keywords(name: str) -> tuple[bytes, ...]:
     return tuple(max(re.findall(r"[a-z0-9]+", o), key=len).encode() for o in options)
 
 
+def _longest_word(sentence: str) -> bytes:
+    """A word that every match of a sentence's pattern holds."""
+    fixed = re.sub(r"\([^()]*\)[?*]?|\.\{.*?\}|\S*[\[?]\S*", " ", sentence)
+    return max(fixed.split(), key=len).encode()
+
+
 @functools.lru_cache(maxsize=1)
 def rules() -> list[tuple[int, tuple[bytes, ...], re.Pattern, str]]:
     """All rules as (priority, keywords, pattern, label), highest priority first.
 
-    License sentences go before notices. Among notices a longer name, which
-    also tells the version, goes before a shorter one.
+    License texts go before notices. Among notices a longer name, which also
+    tells the version, goes before a shorter one.
     """
-    found = [(3, (max(re.sub(r"\([^()]*\)\??|\.\{.*?\}", " ", s).split(), key=len).encode(),),
-              re.compile(rf" {s}(?= )".encode()), label) for s, label in SENTENCES.items()]
+    found = [(3, (_longest_word(s),), re.compile(f" {s}(?= )".encode()), label) for s, label in TEXTS.items()]
     for name, label in NAMES.items():
         versioned = 2 if re.search(r"\d$", label) or label.startswith("cc-") else 1
         found += [(versioned, _keywords(name), re.compile(f" {n.format(name)}(?= )".encode()), label)
@@ -140,43 +67,74 @@ def rules() -> list[tuple[int, tuple[bytes, ...], re.Pattern, str]]:
     return sorted(found, key=lambda rule: -rule[0])
 
 
-def _phrase_starts(words: bytes, phrase: bytes) -> list[int]:
-    """Numbers of the words at which ``phrase`` starts in space-separated ``words``."""
-    starts, at = [], words.find(phrase)
+def _places(words: bytes, part: bytes) -> list[int]:
+    """Where ``part`` stands in ``words``."""
+    found, at = [], words.find(part)
     while at >= 0:
-        starts.append(words.count(b" ", 0, at))
-        at = words.find(phrase, at + 1)
-    return starts
+        found.append(at)
+        at = words.find(part, at + 1)
+    return found
+
+
+def _stretches(places: list[int]) -> Iterator[tuple[int, int]]:
+    """Separate stretches that hold everything within reach of ``places``."""
+    first = last = None
+    for at in sorted(places):
+        if first is not None and at - last > 2 * REACH:
+            yield max(0, first - REACH), last + REACH
+            first = None
+        first, last = at if first is None else first, at
+    if first is not None:
+        yield max(0, first - REACH), last + REACH
+
+
+def _matches(words: bytes) -> list[tuple[int, str]]:
+    """(priority, label) of all rules with a match outside those of earlier rules."""
+    found, keyword_places = [], {}
+    # Accepted matches by start, and the furthest end among each one and those before it.
+    starts = ends = reached = np.empty(0, dtype=np.int64)
+    for priority, keywords, pattern, label in rules():
+        for k in keywords:
+            if k not in keyword_places:
+                keyword_places[k] = _places(words, k)
+        places = [at for k in keywords for at in keyword_places[k]]
+        spans = [m.span() for first, last in _stretches(places) for m in pattern.finditer(words, first, last)]
+        if not spans:
+            continue
+        new = np.array(spans, dtype=np.int64)
+        if len(starts):
+            before = np.searchsorted(starts, new[:, 0], "right") - 1
+            new = new[(before < 0) | (reached[before] < new[:, 1])]
+        if len(new):
+            found.append((priority, label))
+            starts, ends = np.concatenate([starts, new[:, 0]]), np.concatenate([ends, new[:, 1]])
+            order = np.argsort(starts, kind="stable")
+            starts, ends = starts[order], ends[order]
+            reached = np.maximum.accumulate(ends)
+    return found
 
 
 def scan(text: str | None) -> tuple:
     """Licenses named in one text.
 
     Returns (n_words, n_base, first_word, last_word, base_labels, labels, score).
-    A text without words has no labels and score 0.
+    A family's name alone, such as "gpl", is left out where one of its versions
+    is found. A text without words has no labels and score 0.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split(b" ")
-    words = [w for w in words if w]
+    words = (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
     joined = b" " + b" ".join(words) + b" "
-    starts, base = [], set()
+    places, base = [], set()
     for phrase, label in BASE_PHRASES.items():
-        if found := _phrase_starts(joined, f" {phrase} ".encode()):
-            starts += found
+        if found := _places(joined, f" {phrase} ".encode()):
+            places += found
             base.add(label)
-    accepted: list[tuple[int, int, int, str]] = []
-    known: dict[bytes, bool] = {}
-    for priority, keywords, pattern, label in rules():
-        for k in keywords:
-            if k not in known:
-                known[k] = k in joined
-        if any(known[k] for k in keywords):
-            for m in pattern.finditer(joined):
-                if not any(a <= m.start() and m.end() <= b for _, a, b, _ in accepted):
-                    accepted.append((priority, m.start(), m.end(), label))
-    labels = base | {a[3] for a in accepted}
-    score = max([0.0, *(0.95 if base else 0.0,), *(0.4 + 0.2 * a[0] - 0.05 for a in accepted)])
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
-            ",".join(sorted(base)), ",".join(sorted(labels)), score)
+    matches = _matches(joined)
+    labels = {label for _, label in matches}
+    labels = base | {a for a in labels if "-" in a or not any(b.startswith(f"{a}-") for b in labels)}
+    score = max([0.95 if base else 0.0, *(0.35 + 0.2 * priority for priority, _ in matches)])
+    first, last = (joined.count(b" ", 0, at) if places else None
+                   for at in (min(places, default=0), max(places, default=0)))
+    return (len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score)
 
 
 def license_column(text: Column) -> Column:

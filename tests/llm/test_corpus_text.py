@@ -144,8 +144,59 @@ def test_one_license_one_label(text, label):
     assert licenses.scan(text)[5] == label
 
 
-def test_many_license_rules_with_keywords_that_occur_in_their_matches():
-    assert len(licenses.rules()) > 200
+#: Parts of license texts, as their files hold them.
+LICENSE_TEXTS = {
+    "gpl-3": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "bsd-3": """Redistribution and use in source and binary forms, with or without modification, are permitted. Neither
+        the name of the copyright holder nor the names of its contributors may be used to endorse products.""",
+    "zlib": "The origin of this software must not be misrepresented; you must not claim that you wrote it.",
+    "apache-2": """Licensed under the Apache License, Version 2.0 (the "License"); you may obtain a copy of the License
+        at http://www.apache.org/licenses/LICENSE-2.0""",
+}
+
+
+@pytest.mark.parametrize("label", LICENSE_TEXTS)
+def test_license_texts_are_recognised(label):
+    assert licenses.scan(LICENSE_TEXTS[label])[5] == label
+
+
+def plain_labels(text: str) -> set[str]:
+    """Labels by trying every rule everywhere and comparing each match with all accepted ones."""
+    words = " " + " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())) + " "
+    accepted = []
+    for _, _, pattern, label in licenses.rules():
+        accepted += [(*m.span(), label) for m in pattern.finditer(words.encode())
+                     if not any(a <= m.start() and m.end() <= b for a, b, _ in accepted)]
+    found = {label for *_, label in accepted}
+    return {a for a in found if "-" in a or not any(b.startswith(a + "-") for b in found)}
+
+
+def test_license_scan_equals_trying_every_rule_everywhere():
+    rng = random.Random(8)
+    parts = [*LICENSE_TEXTS.values(), "licensed under the", "terms of the", "GNU GPL", "v2", "Apache License", "version 2.0",
+             "BSD 3-Clause", "MIT", "license", "CC BY-NC", "4.0", "SPDX-License-Identifier:", "MPL", "all rights reserved",
+             "no commercial use", "a plain sentence about rivers " * 40]
+    for _ in range(150):
+        text = " ".join(rng.choice(parts) for _ in range(rng.randrange(1, 14)))
+        found = licenses.scan(text)
+        assert set(filter(None, found[5].split(","))) - set(found[4].split(",")) == \
+            plain_labels(text) - set(found[4].split(","))
+
+
+def test_very_long_license_lists_are_scanned():
+    text = "File: released under the MIT license, or GPL version 2. " * 40_000
+    assert licenses.scan(text)[:6] == (400_000, 40_000, 2, 399_992, "mit", "mit")
+
+
+def test_license_column_on_repeated_rows_and_an_empty_table(spark):
+    docs = spark.createDataFrame([("MIT licensed, all rights reserved", 1)] * 2 + [(None, 1), ("", 1)], "text string, labels int")
+    found = docs.select(licenses.license_column(F.col("text")).alias("found"), "labels").select("found.*")
+    assert sorted(r.labels for r in found.collect()) == ["", "", "all-rights-reserved", "all-rights-reserved"]
+    assert docs.limit(0).select(licenses.license_column(F.col("text"))).count() == 0
 
 
 def test_toxicity_is_learned_from_labels(spark):
