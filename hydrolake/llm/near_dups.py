@@ -4,23 +4,26 @@ One hash function orders all word shingles. A document's sketch holds its k
 smallest hashes. Documents that are similar enough share many of them, so an
 inverted list per retained value leads to all candidates; only the rarest
 values of a sketch need a list, which keeps passages shared by many different
-documents out. Candidates that pass the estimate on their sketches are
-confirmed on their full shingle sets, and confirmed links join into groups.
-
-Exact copies are folded into one class first. Large candidate groups are
-compared block by block, and a block returns no more links than it has
-documents: enough to connect everything that belongs together.
+documents out. Candidates whose similarity, as estimated on the sketch of their
+union, may suffice form candidate groups. There, links are confirmed on full
+shingle sets, and confirmed links join into groups.
+
+Exact copies are folded into one class first. No comparison is made between
+documents that links already connect, so a group of copies takes about one
+comparison per document. Large groups are compared in blocks that share some
+documents; only what these leave apart from the group's main part is compared
+across blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.operators.graphs import connected_components
@@ -33,10 +36,18 @@ SKETCH = 48
 #: of similar documents never falls short of, but for once in a billion pairs.
 SLACK = 6.5
 
-#: Candidate groups are compared in blocks of this many documents and shingles at most.
+#: Candidate groups are compared in blocks of about this many documents and shingles.
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 2_000_000
 
+#: About how many documents of a large group stand in all of its blocks.
+PILOTS = 32
+
+#: Entries of inverted lists that one task compares.
+LIST_ENTRIES = 50_000
+
+_NONE = np.uint64(2**64 - 1)  # fills up short sketches
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -125,142 +136,190 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
         build, f"id {id_type}, n_shingles long, digest binary, sketch array<long>, listed int")
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """Groups of documents that inverted lists of retained values connect (node, component)."""
-    values = classes.select("id", "listed", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = staged(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "values")
-    own = Window.partitionBy("id")
-    # Values that no other document holds are the rarest; they come first without a list.
-    lists = staged(
-        values.join(shared, "value")
-        .withColumn("rank", F.row_number().over(own.orderBy("holders", "value")))
-        .withColumn("alone", F.col("size") - F.count("*").over(own))
-        .where("alone + rank <= listed").select("id", "value"), "lists")
-    heads = staged(lists.groupBy("value").agg(F.min("id").alias("head"), F.count("*").alias("n"))
-                   .where("n > 1").select("value", "head"), "heads")
-    return connected_components(
-        lists.join(heads, "value").select(F.col("id").alias("a"), F.col("head").alias("b")))
-
-
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all sets of ``left`` with all of ``right``."""
-    a, b = np.concatenate(left), np.concatenate(right)
-    common = np.intersect1d(a, b)
-    result = np.zeros((len(left), len(right)), dtype=np.float32)
-    rows = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (left, right)]
-    for start in range(0, len(common), 4096):
-        part = common[start:start + 4096]
-        tables = []
-        for values, owner, n in ((a, rows[0], len(left)), (b, rows[1], len(right))):
-            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
-            hit = part[at] == values
-            table = np.zeros((n, len(part)), dtype=np.float32)
-            table[owner[hit], at[hit]] = 1
-            tables.append(table)
-        result += tables[0] @ tables[1].T
-    return result
-
-
-def _estimate(a: np.ndarray, b: np.ndarray) -> float:
-    """Similarity of two sets as seen in the sketch of their union."""
-    union = np.union1d(a[:SKETCH], b[:SKETCH])[:SKETCH]
-    return np.isin(union, np.intersect1d(a[:SKETCH], b[:SKETCH], assume_unique=True)).mean()
+def estimates(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Similarity of a sketch with each of ``others`` as seen in the sketch of their union."""
+    values = np.sort(np.concatenate([np.broadcast_to(own, others.shape), others], axis=1), axis=1)
+    again = np.zeros(values.shape, dtype=bool)
+    again[:, 1:] = values[:, 1:] == values[:, :-1]
+    place = np.arange(values.shape[1]) - np.cumsum(again, axis=1)
+    inside = (place < SKETCH) & (values != _NONE)
+    shared = (again & inside).sum(1)
+    return shared / (inside.sum(1) - shared)
 
 
-def links(sets: list[np.ndarray], sides: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
-    """Enough similar pairs to connect all sets that similar pairs connect.
+def spanning_links(n: int, alike: Callable[[int, np.ndarray], np.ndarray],
+                   sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all items that alike pairs connect, one per item at most.
 
-    ``sides`` (booleans) restricts the pairs to those between both sides.
+    ``alike`` tells which of some items resemble one item. Items already
+    reached are not compared again. ``sides`` (booleans) restricts the pairs to
+    those between both sides.
     """
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    if n <= 8 and sides is None:
-        found, root = [], list(range(n))
-        for i in range(n):
-            for j in range(i + 1, n):
-                # The estimate is off by over 0.4 less than once in a billion pairs.
-                if root[i] != root[j] and _estimate(sets[i], sets[j]) >= percent / 100 - 0.4:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                        found.append((i, j))
-                        old, new = root[j], root[i]
-                        root = [new if r == old else r for r in root]
-        return found
-    left, right = (np.arange(n),) * 2 if sides is None else (np.flatnonzero(~sides), np.flatnonzero(sides))
-    if not len(left) or not len(right):
-        return []
-    # Only sets whose sketch shares enough values with another one are compared in full.
-    short = _overlaps([sets[i][:SKETCH] for i in left], [sets[i][:SKETCH] for i in right])
-    need = np.array([_fewest_shared(s, percent / 100) for s in sizes])
-    close = (short >= np.maximum(need[left][:, None], need[right][None])) & (left[:, None] != right[None])
-    left, right = left[close.any(1)], right[close.any(0)]
-    if not len(left) or not len(right):
-        return []
-    both = _overlaps([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
-    similar = 100 * both >= percent * (sizes[left][:, None] + sizes[right][None] - both)
-    linked = np.zeros((n, n), dtype=bool)
-    linked[np.ix_(left, right)] = similar
-    linked |= linked.T
     found, new = [], np.ones(n, dtype=bool)
     for start in range(n):
         stack = [start] if new[start] else []
         new[start] = False
         while stack:
             at = stack.pop()
-            reached = np.flatnonzero(linked[at] & new)
-            new[reached] = False
-            found += [(at, int(x)) for x in reached]
-            stack += reached.tolist()
+            others = np.flatnonzero(new if sides is None else new & (sides != sides[at]))
+            if len(others):
+                reached = others[alike(at, others)]
+                new[reached] = False
+                found += [(at, int(x)) for x in reached]
+                stack += reached.tolist()
     return found
 
 
+def maybe_alike(sketched: np.ndarray, sizes: np.ndarray, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which sets may resemble one set by ``percent`` %, from their sketches and sizes."""
+    wanted = percent / 100
+    least = wanted - SLACK * (wanted * (1 - wanted) / SKETCH) ** 0.5
+
+    def alike(at: int, others: np.ndarray) -> np.ndarray:
+        close = 100 * np.minimum(sizes[at], sizes[others]) >= percent * np.maximum(sizes[at], sizes[others])
+        close[close] = estimates(sketched[at], sketched[others[close]]) >= least
+        return close
+
+    return alike
+
+
+def links(sets: list[np.ndarray], sides: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Enough similar pairs to connect all sets that similar pairs connect."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    sketched = np.full((len(sets), SKETCH), _NONE)
+    for row, values in zip(sketched, sets):
+        row[:len(values[:SKETCH])] = values[:SKETCH]
+    maybe = maybe_alike(sketched, sizes, percent)
+
+    def alike(at: int, others: np.ndarray) -> np.ndarray:
+        close = maybe(at, others)
+        if close.any():
+            own, rest = sets[at], others[close]
+            values = np.concatenate([sets[i] for i in rest])
+            held = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+            both = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes[rest]) - sizes[rest])
+            close[close] = 100 * both >= percent * (sizes[at] + sizes[rest] - both)
+        return close
+
+    return spanning_links(len(sets), alike, sides)
+
+
+def _pairs(ids: pa.ChunkedArray, found: list[tuple[int, int]]) -> pa.Table:
+    """The ids at both ends of ``found`` as columns ``a`` and ``b``."""
+    ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": ids.take(pa.array(ends[:, 0])), "b": ids.take(pa.array(ends[:, 1]))})
+
+
+def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
+    """Groups of documents that may be similar (node, component).
+
+    Documents are compared on their sketches within each inverted list. The
+    documents of a list longer than a block all become candidates.
+    """
+    values = classes.select("id", "listed", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    shared = staged(values.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "values")
+    own = Window.partitionBy("id")
+    # Values that no other document holds are the rarest; they come first without a list.
+    lists = staged(
+        values.join(shared, "value")
+        .withColumn("rank", F.row_number().over(own.orderBy("holders", "value")))
+        .withColumn("alone", F.col("size") - F.count("*").over(own))
+        .where("alone + rank <= listed").select("id", "value"), "lists")
+    # Lists of the same documents lead to the same pairs, so one of them is enough.
+    heads = staged(lists.groupBy("value").agg(
+        F.min("id").alias("head"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+        .where("n > 1").groupBy("head", "n", "mark").agg(F.min("value").alias("value")), "heads")
+    is_long = F.col("n") > BLOCK_ROWS
+    entries = heads.where(~is_long).agg(F.sum("n")).first()[0] or 0
+    batch = F.pmod(F.xxhash64("value"), F.lit(1 + entries // LIST_ENTRIES))
+    short = lists.join(heads.where(~is_long).select("value"), "value").join(
+        classes.select("id", "n_shingles", "sketch"), "id").withColumn("batch", batch)
+
+    def compare(table: pa.Table) -> pa.Table:
+        sketch = table["sketch"].combine_chunks()
+        lengths = np.diff(sketch.offsets.to_numpy())
+        sketched = np.full((len(lengths), SKETCH), _NONE)
+        sketched[np.arange(SKETCH) < lengths[:, None]] = sketch.flatten().to_numpy().view(np.uint64)
+        sizes, value = table["n_shingles"].to_numpy(), table["value"].to_numpy()
+        order, found = np.argsort(value, kind="stable"), []
+        for members in np.split(order, np.flatnonzero(np.diff(value[order])) + 1):
+            maybe = maybe_alike(sketched[members], sizes[members], percent)
+            found += [(members[i], members[j]) for i, j in spanning_links(len(members), maybe)]
+        return _pairs(table["id"], found)
+
+    id_type = classes.schema["id"].dataType.simpleString()
+    return connected_components(
+        short.groupBy("batch").applyInArrow(compare, f"a {id_type}, b {id_type}").unionByName(
+            lists.join(heads.where(is_long), "value").select(F.col("id").alias("a"), F.col("head").alias("b"))))
+
+
 def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, id_col: str, text_col: str,
                     width: int, percent: int) -> DataFrame:
     """Links (a, b) between similar documents of the same candidate group."""
     heads = groups.select(F.col("component").alias("id"), "component").distinct()
     members = staged(groups.withColumnRenamed("node", "id").unionByName(heads)
                      .join(classes.select("id", "n_shingles"), "id"), "members")
-    shingles = F.sum("n_shingles")
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    # Small groups share a batch; a large one gets a batch for every two of its blocks.
-    total = members.agg(shingles).first()[0] or 0
-    batches = max(1, 4 * total // BLOCK_SHINGLES)
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = members.join(staged(sizes, "sizes"), "component").select(
-        "id", "component", "blocks", F.when(F.col("blocks") > 1, block).otherwise(0).alias("block"))
+    rows, shingles = F.count("*"), F.sum("n_shingles")
+    blocks = F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+    sizes = staged(members.groupBy("component").agg(
+        blocks.alias("blocks"), F.greatest(F.lit(1), F.floor(rows / PILOTS)).alias("spread")), "sizes")
+    placed = staged(members.join(sizes, "component").select(
+        "id", "component", "n_shingles", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
+        (F.pmod(F.xxhash64("id", F.lit(1)), F.col("spread")) == 0).alias("pilot")), "placed")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    id_type = members.schema["id"].dataType.simpleString()
 
     @F.pandas_udf("binary")
     def full_set(column: pd.Series) -> pd.Series:
         return pd.Series([shingle_hashes(t, width).tobytes() for t in column], dtype=object)
 
-    sets = placed.join(texts, "id").select("id", "component", "blocks", "block", full_set("text").alias("shingles"))
-    dealt = sets.select(
-        "id", "component", "block", "shingles",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-            F.least("block", other).alias("one"), F.greatest("block", other).alias("two"),
-            F.when(F.col("blocks") > 1, F.col("component"))
-            .otherwise(F.pmod(F.xxhash64("component"), F.lit(batches)).cast(groups.schema["component"].dataType))
-            .alias("batch"), (F.col("blocks") > 1).alias("large")))).alias("pair")).select(
-        "id", "component", "block", "shingles", "pair.*")
-
     def compare(table: pa.Table) -> pa.Table:
-        frame = table.select(["id", "component", "block", "one", "two", "shingles"]).to_pandas()
-        a, b = [], []
-        for _, group in frame.groupby("component", sort=False):
-            ids = group["id"].to_numpy()
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
-            one, two = group["one"].iloc[0], group["two"].iloc[0]
-            sides = None if one == two else (group["block"] == two).to_numpy()
-            for i, j in links(sets, sides, percent):
-                a.append(ids[i])
-                b.append(ids[j])
-        kind = table.schema.field("id").type
-        return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
-
-    id_type = members.schema["id"].dataType.simpleString()
-    return dealt.groupBy("large", "batch", "one", "two").applyInArrow(compare, f"a {id_type}, b {id_type}")
+        found = []
+        frame = table.select(["component", "side"]).to_pandas()
+        for at in frame.groupby("component", sort=False).indices.values():
+            sets = [np.frombuffer(table["shingles"][int(i)].as_py(), dtype=np.uint64) for i in at]
+            sides = frame["side"].to_numpy()[at]
+            found += [(at[i], at[j]) for i, j in links(sets, None if sides[0] < 0 else sides > 0, percent)]
+        return _pairs(table["id"], found)
+
+    def linked(dealt: DataFrame, label: str) -> DataFrame:
+        """Links within the places (batch, block, other, side) that each row of ``dealt`` takes."""
+        spread = dealt.join(texts, "id").select(
+            "id", "component", full_set("text").alias("shingles"), "places").select(
+            "id", "component", "shingles", F.inline("places"))
+        return staged(spread.groupBy("batch", "block", "other").applyInArrow(
+            compare, f"a {id_type}, b {id_type}").where("a <> b"), label)
+
+    def place(batch, block, other, side) -> Column:
+        return F.struct(batch.alias("batch"), block.alias("block"), other.alias("other"), side.alias("side"))
+
+    # Small groups share a batch; each block of a large one is a batch of its own.
+    total = members.agg(shingles).first()[0] or 0
+    batches = max(1, 4 * total // BLOCK_SHINGLES)
+    alone, whole = F.lit(-1), F.xxhash64("component")
+    first = linked(placed.select("id", "component", F.when(
+        F.col("blocks") == 1, F.array(place(F.pmod(whole, F.lit(batches)), alone, alone, alone))).when(
+        F.col("pilot"), F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: place(whole, b, alone, alone)))
+        .otherwise(F.array(place(whole, F.col("block"), alone, alone))).alias("places")), "links")
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return first
+    # What the blocks left apart from the main part of its group meets all of the group.
+    parts = connected_components(first).select(F.col("node").alias("id"), F.col("component").alias("part"))
+    parted = staged(large.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")), "parts")
+    main = parted.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max(F.struct("n", "part"))["part"].alias("main"))
+    parted = staged(parted.join(main, "component").withColumn("apart", F.col("part") != F.col("main")), "parts")
+    apart = parted.where("apart").groupBy("component").agg(blocks.alias("others"))
+    if apart.isEmpty():
+        return first
+    other = F.pmod(F.xxhash64("id", F.lit(2)), F.col("others")).cast("int")
+    second = linked(parted.join(apart, "component").select("id", "component", F.concat(
+        F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda o: place(whole, F.col("block"), o, F.lit(0))),
+        F.when(F.col("apart"), F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                                           lambda b: place(whole, b, other, F.lit(1))))
+        .otherwise(F.array())).alias("places")), "links")
+    return first.unionByName(second)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -270,14 +329,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     Similarity is the size of the intersection over that of the union. Returns
     the id column, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links, the document's own included) and ``kept`` (whether that is its
-    own). Null, empty and blank texts have no shingles and stay alone. The id
-    column must be unique; other columns are ignored.
+    own). Null, empty and blank texts have no shingles and stay alone. Repeated
+    rows are returned as often as they occur, all in the same group; rows that
+    share an id but not their text are linked through any of these texts. An
+    empty table gives an empty result. Other columns are ignored.
     """
     known = staged(sketches(docs, id_col, text_col, width, percent / 100), "sketches")
     classes = staged(known.where("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"), F.first("listed").alias("listed")), "classes")
-    groups = candidate_groups(classes)
+    groups = candidate_groups(classes, percent)
     found = connected_components(
         confirmed_links(docs, classes, groups, id_col, text_col, width, percent))
     component = staged(classes.select("digest", "id").join(found.withColumnRenamed("node", "id"), "id", "left")

@@ -144,28 +144,26 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed:
     capacity = [total // shards + (i < total % shards) for i in range(shards)]
 
     def hashed(salt: int) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(salt), F.col(f"`{key}`"))
+        return F.xxhash64(F.lit(seed), F.lit(salt), F.col("key"))
 
-    dealt = rows.select(*[F.col(f"`{c}`") for c in columns],
-                        F.pmod(hashed(1), F.lit(cells)).alias("_cell"))
-    counts = dealt.groupBy(F.col("_cell").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    # Input columns travel as one, so that their names clash with none used here.
+    dealt = rows.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{key}`").alias("key")) \
+        .withColumn("cell", F.pmod(hashed(1), F.lit(cells)))
+    counts = dealt.groupBy(F.col("cell").alias("key")).agg(F.count(F.lit(1)).alias("n"))
     matrix = communication_matrix(counts, capacity, seed).select(
-        F.col("key").alias("_cell"),
+        F.col("key").alias("cell"),
         F.transform(F.sequence(F.lit(1), F.lit(shards)),
                     lambda i: F.aggregate(F.slice("sent", 1, i), F.lit(0).cast("long"),
-                                          lambda a, b: a + b)).alias("_until"))
+                                          lambda a, b: a + b)).alias("until"))
     # The cell's own permutation; its first rows go to shard 0, the next to shard 1, ...
-    turn = F.row_number().over(Window.partitionBy("_cell").orderBy(hashed(2), F.col(f"`{key}`")))
-    sent = dealt.withColumn("_turn", turn).join(matrix, "_cell").select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.size(F.filter("_until", lambda end: end < F.col("_turn"))).alias("shard"),
-        F.pmod(hashed(3), F.lit(pieces)).alias("_piece"))
+    turn = F.row_number().over(Window.partitionBy("cell").orderBy(hashed(2), "key"))
+    sent = dealt.withColumn("turn", turn).join(matrix, "cell").select(
+        "row", "key", F.size(F.filter("until", lambda end: end < F.col("turn"))).alias("shard"),
+        F.pmod(hashed(3), F.lit(pieces)).alias("piece"))
     # Each shard is permuted in pieces; the pieces' sizes give where each begins.
-    begins = sent.groupBy("shard", "_piece").agg(F.count(F.lit(1)).alias("_n")).select(
-        "shard", "_piece",
-        (F.sum("_n").over(Window.partitionBy("shard").orderBy("_piece")) - F.col("_n")).alias("_begin"))
-    place = F.row_number().over(
-        Window.partitionBy("shard", "_piece").orderBy(hashed(4), F.col(f"`{key}`")))
-    return sent.withColumn("_place", place).join(begins, ["shard", "_piece"]).select(
-        *[F.col(f"`{c}`") for c in columns], "shard",
-        (F.col("_begin") + F.col("_place") - 1).alias("slot"))
+    begins = sent.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("n")).select(
+        "shard", "piece",
+        (F.sum("n").over(Window.partitionBy("shard").orderBy("piece")) - F.col("n")).alias("begin"))
+    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy(hashed(4), "key"))
+    return sent.withColumn("place", place).join(begins, ["shard", "piece"]).select(
+        "row.*", "shard", (F.col("begin") + F.col("place") - 1).alias("slot"))

@@ -115,8 +115,10 @@ def near_copies(seed: int):
     return [(i, t, "x") for i, t in enumerate(texts)]
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_dups, "BLOCK_ROWS", 40)  # compares the largest group in blocks
+@pytest.mark.parametrize(("block_rows", "pilots"), [(1024, 32), (40, 8), (7, 1)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_rows, pilots):
+    monkeypatch.setattr(near_dups, "BLOCK_ROWS", block_rows)  # small ones compare groups in blocks
+    monkeypatch.setattr(near_dups, "PILOTS", pilots)
     rows = near_copies(6)
     sets = []
     for _, text, _ in rows:
@@ -140,6 +142,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_dups.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows_and_a_very_long_text(spark):
+    long = " ".join(f"w{i}" for i in range(300_000))
+    rows = [(3, long), (3, long), (7, long + " end"), (9, "other words " * 5), (9, "other words " * 5)]
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (3, 3), (7, 3), (9, 9), (9, 9)]
+
+
+def test_estimates_on_union_sketches():
+    rng = np.random.default_rng(2)
+    for size in (5, 40, 400):
+        pool = np.unique(rng.integers(0, 1 << 62, 2 * size).astype(np.uint64))
+        a, b = (np.sort(rng.choice(pool, size, replace=False)) for _ in range(2))
+        table = np.full((2, near_dups.SKETCH), np.uint64(2**64 - 1))
+        for row, values in zip(table, (a, b)):
+            row[:len(values[:near_dups.SKETCH])] = values[:near_dups.SKETCH]
+        union = np.union1d(a, b)[:near_dups.SKETCH]
+        assert near_dups.estimates(table[0], table[1:])[0] == np.isin(union, np.intersect1d(a, b)).mean()
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     rng = random.Random(8)
 
