@@ -204,7 +204,10 @@ def test_passages_without_sentence_ends_go_from_the_midst_of_other_text(spark, n
         assert left == n_words if r.doc_id == 0 else left <= 2 * passages.STRIDE and left <= n_words - 30
 
 
-def test_neighbors_reach_recall_and_report_true_cosines(spark):
+@pytest.mark.parametrize(("cell_points", "block_queries"), [(8192, 2048), (200, 7)])
+def test_neighbors_reach_recall_and_report_true_cosines(spark, monkeypatch, cell_points, block_queries):
+    monkeypatch.setattr(vectors, "CELL_POINTS", cell_points)  # small ones search many regions
+    monkeypatch.setattr(vectors, "BLOCK_QUERIES", block_queries)
     rng = np.random.default_rng(9)
     table = rng.normal(size=(3000, 24)).astype("float32")
     table[:1500] += 3 * rng.normal(size=(10, 24)).astype("float32")[np.arange(1500) % 10]
@@ -228,3 +231,15 @@ def test_neighbors_reach_recall_and_report_true_cosines(spark):
         assert all(abs(cosine[i] - s) < 1e-12 for _, i, s in own)
     assert hits >= 0.9 * 5 * len(found)
     assert [i for _, i, _ in found[0]] == [2000, 2001, 2002, 2003, 2004]
+    assert vectors.nearest_neighbors(df.limit(0), lambda i: i % 50 == 0).count() == 0
+
+
+def test_regions_fill_the_space_and_are_found_by_distance():
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(2000, vectors.PROJECTIONS))
+    regions = vectors.Regions(points[:500], 20)
+    own = regions.of(points)
+    assert len(regions.low) >= 25 and set(own) == set(range(len(regions.low)))
+    for point in points[:20]:
+        near = ((points - point) ** 2).sum(1) <= 4.0
+        assert set(own[near]) <= set(regions.within(point, 4.0))
