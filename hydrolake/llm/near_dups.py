@@ -46,6 +46,9 @@ PILOTS = 32
 #: Entries of inverted lists that one task compares.
 LIST_ENTRIES = 50_000
 
+#: Up to this many sketches are compared without an index of their values.
+FEW = 16
+
 _NONE = np.uint64(2**64 - 1)  # fills up short sketches
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -174,10 +177,25 @@ def maybe_alike(sketched: np.ndarray, sizes: np.ndarray, percent: int) -> Callab
     """Tells which sets may resemble one set by ``percent`` %, from their sketches and sizes."""
     wanted = percent / 100
     least = wanted - SLACK * (wanted * (1 - wanted) / SKETCH) ** 0.5
+    kept = np.minimum(sizes, SKETCH)
+    indexed = len(sizes) > FEW
+    order = np.argsort(sketched, axis=None) if indexed else np.empty(0, dtype=np.int64)
+    values, holders = sketched.ravel()[order], order // SKETCH
+
+    def shared_values(at: int) -> np.ndarray:
+        """How many values of one sketch each sketch holds."""
+        own = sketched[at, :kept[at]]
+        first, last = (np.searchsorted(values, own, side) for side in ("left", "right"))
+        n = last - first
+        return np.bincount(holders[np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())], minlength=len(sizes))
 
     def alike(at: int, others: np.ndarray) -> np.ndarray:
         close = 100 * np.minimum(sizes[at], sizes[others]) >= percent * np.maximum(sizes[at], sizes[others])
-        close[close] = estimates(sketched[at], sketched[others[close]]) >= least
+        if indexed and len(others) > FEW:
+            # The union's sketch holds no more shared values, and no fewer values than either sketch.
+            close &= shared_values(at)[others] >= least * np.maximum(kept[at], kept[others]) - 1e-6
+        if close.any():
+            close[close] = estimates(sketched[at], sketched[others[close]]) >= least
         return close
 
     return alike
