@@ -108,3 +108,24 @@ def test_exact_copies_each_give_a_wide_row(spark, golden):
     assert wide.count() == 26
     rows = wide.where("station_id = 2 and hour = '2021-12-31 22:00:00'").collect()
     assert [r.tmp_degc for r in rows] == [30.0, 30.0]
+
+
+def test_wide_rows_leave_tasks_in_time_order_without_a_join(golden, monkeypatch):
+    readings, stations = golden
+    monkeypatch.setattr(align, "ROWS_PER_TASK", 10)
+    wide = align.wide_table_build(readings, stations)
+    assert "Join" not in wide._jdf.queryExecution().executedPlan().toString()
+    tasks = wide.withColumn("task", F.spark_partition_id()).collect()
+    slices = {t: [(r.hour, r.station_id) for r in tasks if r.task == t] for t in {r.task for r in tasks}}
+    assert all(rows == sorted(rows) for rows in slices.values())
+    assert sum(len(rows) for rows in slices.values()) == 25
+
+
+def test_wide_years_hold_the_same_rows_as_the_whole_table(golden):
+    readings, stations = golden
+    first, last = align.hour_span(readings)
+    whole = align.wide_table_build(readings, stations)
+    for year in (2021, 2022):
+        part = align.align_wide(readings.where(F.year("hour") == year), stations, first, last, [year])
+        assert part.count() and not part.exceptAll(whole).count()
+        assert part.count() == whole.where(F.year("hour") == year).count()
