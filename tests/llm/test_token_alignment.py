@@ -92,3 +92,20 @@ def test_empty_and_repeated_rows(spark):
     assert found == [(0, 0, 0), (1, 2, 4), (1, 2, 4)]
     only_empty = token_alignment.align_tokens(docs.where("text is null"), *paths()).collect()
     assert [(r.n_left, r.n_best, r.groups_sha256) for r in only_empty] == [(0, 0, "")]
+
+
+def test_tasks_rate_few_blocks_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "BLOCK_TOKENS", 1)
+    rate, most = token_alignment._rate, 12
+
+    def few(batches):
+        blocks = 0
+        for batch in batches:
+            blocks += batch.num_rows
+            assert blocks <= most, "a task holds too many blocks"
+            yield from rate([batch])
+
+    monkeypatch.setattr(token_alignment, "_rate", few)
+    docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text")).repartition(2)
+    found = token_alignment.align_tokens(docs, *paths()).collect()
+    assert len(found) == 80 and len({r.count_sum for r in found}) == 1
