@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hydrolake.sources import lake, landing
 
@@ -271,3 +272,18 @@ def test_rebuilt_tables_are_seen_after_a_compaction(spark, scratch):
     for name in ("stations", "sensors", "published_stations", "readings", "settled", "loaded_files"):
         assert lake.read_table(spark, target, name).count() == 2, name
     assert len(values(spark, target)) == 2
+
+
+def test_partitioned_tables_are_written_without_sorting_them_by_partition(spark, scratch, monkeypatch):
+    at_once, write = [], DataFrameWriter.parquet
+    def recorded(writer, *args, **kwargs):
+        at_once.append(int(spark.conf.get(lake.OPEN_FILES)))
+        write(writer, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    before = spark.conf.get(lake.OPEN_FILES)
+    rows = spark.createDataFrame(
+        [(i, dt.datetime(2010 + i % 12, 5, 1)) for i in range(60)], "station_id bigint, hour timestamp_ntz")
+    store(spark, f"{scratch}/lake", "wide", rows.coalesce(1))
+    assert len(at_once) == 1 and at_once[0] >= 12
+    assert spark.conf.get(lake.OPEN_FILES) == before
+    assert lake.same_table(lake.read_table(spark, f"{scratch}/lake", "wide"), rows)
