@@ -24,11 +24,18 @@ FLATLINE_METRICS = ("temperature", "atmospheric_pressure", "relative_humidity",
 
 
 def duplicate_reading_keys(readings: DataFrame) -> DataFrame:
-    """Station-hours where a metric has more than one reading."""
+    """Station-hours where a metric has more than one reading.
+
+    Different values are collected rather than counted by Spark's distinct count, which
+    would copy every reading for each column that it counts.
+    """
+    def different(column):
+        return F.size(F.collect_set(column)).cast("bigint")
+
     return (readings.groupBy("metric", "station_id", "hour")
             .agg(F.count("*").alias("readings"),
-                 F.countDistinct("sensor_id").alias("sensors"),
-                 F.countDistinct("value").alias("distinct_values"),
+                 different("sensor_id").alias("sensors"),
+                 different(F.col("value") + 0.0).alias("distinct_values"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"))
             .where(F.col("readings") > 1))
 

@@ -37,7 +37,7 @@ def validated_readings(spark: SparkSession, base_dir: str, lake_dir: str | None
 def readings_exact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings with exact repeats (equal in every measured column) collapsed."""
     cols = [c for c in ingest.READINGS_COLUMNS if c not in ("file_name", "line_no")]
-    return Inputs(spark, base_dir).readings().select(*cols).dropDuplicates()
+    return Inputs(spark, base_dir).readings_by("sensor_id", "hour").select(*cols).dropDuplicates()
 
 
 def reading_sample_by_metric(spark: SparkSession, base_dir: str, seed: int = 42,
