@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from hydrolake.operators.climate import monthly_means
 from hydrolake.operators.joins import join_dimension
+from hydrolake.sources.staging import staged
 
 #: Months that a run between two changes lasts at least, and the price of a change in units of the noise.
 LEAST_RUN, CHANGE_PRICE = 3, 3.0
@@ -63,7 +64,7 @@ def sensor_change_points(settled: DataFrame) -> DataFrame:
     month of record, which bounds its series.
     """
     sensor, month = ["metric", "sensor_id"], ["metric", "year", "month"]
-    means = monthly_means(settled)
+    means = staged(monthly_means(settled), "monthly-means")
     usual = means.groupBy(*sensor, "month").agg(F.avg("x").alias("usual")).select(
         F.col("metric").alias("m"), F.col("sensor_id").alias("s"), F.col("month").alias("of"), "usual")
     own = (F.col("metric") == F.col("m")) & F.col("sensor_id").eqNullSafe(F.col("s")) & (F.col("month") == F.col("of"))
