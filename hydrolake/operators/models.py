@@ -22,6 +22,7 @@ from hydrolake.operators.quality import sensor_data_gaps
 from hydrolake.operators.spatial import nearest_neighbors
 from hydrolake.registry import METRICS
 from hydrolake.session import ensure_checkpoint_dir
+from hydrolake.sources.staging import staged
 
 MONTHS = list(range(1, 13))
 
@@ -159,6 +160,7 @@ def reading_anomaly_scores(settled: DataFrame, stations: DataFrame, neighbors: i
     # Equal directions leave a spread of up to a millionth of a degree by rounding.
     scored = scored.withColumn("z", F.when(circular, F.when(spread > 1e-5, off / spread)).when(
         F.col("std") > 0, (F.col("value") - F.col("mean")) / F.col("std")))
+    scored = staged(scored.select("metric", "sensor_id", "station_id", "hour", "value", "z"), "reading-scores")
     near = nearest_neighbors(stations, neighbors).select(
         "station_id", F.col("neighbor_id").alias("other"))
     others = scored.select("metric", F.col("station_id").alias("other"), "hour",
