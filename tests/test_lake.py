@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -41,6 +43,15 @@ def test_dump_and_restore_round_trip(spark, scratch):
     assert not lake.same_table(restored, restored.selectExpr("station_id", "name", "hour", "0D as v"))
 
 
+def test_stored_tables_and_dumps_are_compressed_tightly(spark, scratch):
+    store(spark, f"{scratch}/lake", "stations", odd_table(spark))
+    lake.dump(spark, f"{scratch}/lake", f"{scratch}/dump")
+    for folder in ("lake/stations", "dump/stations/rows"):
+        files = list(pathlib.Path(scratch, folder).rglob("*.parquet"))
+        codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if f.is_file()}
+        assert codecs == {"ZSTD"}
+
+
 def test_readers_see_a_change_when_it_is_published(spark, scratch):
     src = f"{scratch}/lake"
     rows = spark.createDataFrame(
