@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -109,3 +110,20 @@ def test_tasks_rate_few_blocks_however_many_there_are(spark, monkeypatch):
     docs = spark.range(80).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text")).repartition(2)
     found = token_alignment.align_tokens(docs, *paths()).collect()
     assert len(found) == 80 and len({r.count_sum for r in found}) == 1
+
+
+def test_new_words_take_no_python_calls_of_their_own():
+    aligner = token_alignment.load(*paths())
+
+    def calls(text):
+        events = []
+        sys.setprofile(lambda frame, event, arg: events.append(event) if event == "call" else None)
+        try:
+            aligner.align(text)
+        finally:
+            sys.setprofile(None)
+        return len(events)
+
+    calls("a first text")
+    few, many = (" ".join(f"{letter}q{i}zx" for i in range(n)) for letter, n in (("a", 5), ("b", 100)))
+    assert calls(many) == calls(few)
