@@ -46,6 +46,9 @@ PILOTS = 32
 #: Entries of inverted lists that one task compares.
 LIST_ENTRIES = 50_000
 
+#: Bits for each wanted id, and at most in all, of the map by which other documents' texts stay where they are.
+BITS_PER_ID, MAP_BITS = 16, 1 << 26
+
 #: Up to this many sketches are compared without an index of their values.
 FEW = 16
 
@@ -271,6 +274,21 @@ def candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
             lists.join(heads.where(is_long), "value").select(F.col("id").alias("a"), F.col("head").alias("b"))))
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``ids``, so that these need no shuffle.
+
+    All tasks get a bit map of the hashed ids. Its size is bounded; beyond that, more
+    of the other rows stay.
+    """
+    bits = min(MAP_BITS, 64 + BITS_PER_ID * ids.count())
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    word = F.call_function("shiftright", place, F.lit(6))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    wanted = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(wanted), "word")
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
+
+
 def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, id_col: str, text_col: str,
                     width: int, percent: int) -> DataFrame:
     """Links (a, b) between similar documents of the same candidate group."""
@@ -302,7 +320,7 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, id_c
 
     def linked(dealt: DataFrame, label: str) -> DataFrame:
         """Links within the places (batch, block, other, side) that each row of ``dealt`` takes."""
-        spread = dealt.join(texts, "id").select(
+        spread = dealt.join(likely_among(texts, dealt), "id").select(
             "id", "component", full_set("text").alias("shingles"), "places").select(
             "id", "component", "shingles", F.inline("places"))
         return staged(spread.groupBy("batch", "block", "other").applyInArrow(

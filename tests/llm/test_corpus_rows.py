@@ -142,6 +142,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block_rows, pilot
     assert near_dups.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_few_texts_besides_those_of_candidates_are_shuffled(spark, monkeypatch, id_type):
+    docs = spark.range(20_000).select(F.col("id").cast(id_type).alias("id"), F.lit("text").alias("text"))
+    wanted = docs.where(F.col("id").cast("long") % 50 == 7).select("id")
+    kept = near_dups.likely_among(docs, wanted)
+    assert kept.columns == ["id", "text"]
+    assert kept.join(wanted, "id").count() == wanted.count() == 400
+    assert kept.count() < 400 + 2_500  # about one in 16 of the others
+    monkeypatch.setattr(near_dups, "MAP_BITS", 64)  # a full map keeps every row
+    assert near_dups.likely_among(docs, wanted).join(wanted, "id").count() == 400
+
+
 def test_near_duplicates_of_repeated_rows_and_a_very_long_text(spark):
     long = " ".join(f"w{i}" for i in range(300_000))
     rows = [(3, long), (3, long), (7, long + " end"), (9, "other words " * 5), (9, "other words " * 5)]
